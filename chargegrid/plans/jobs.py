@@ -79,3 +79,88 @@ def energy_cost_fit(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFr
 
 def city_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.city_network_summary(_stations(spark, data_dir), _sessions(spark, data_dir))
+
+
+# Stations and sessions
+
+from chargegrid.operators import stations as st_ops  # noqa: E402
+
+
+def tariff_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.tariff_normalize(_stations(spark, data_dir))
+
+
+def station_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.station_features(_stations(spark, data_dir), _sessions(spark, data_dir))
+
+
+def session_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.session_rating(_sessions(spark, data_dir), _stations(spark, data_dir))
+
+
+def session_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.session_clamp(_sessions(spark, data_dir), _stations(spark, data_dir))
+
+
+def station_facet_filter(spark: SparkSession, data_dir: str, city=None, charger_type=None, status=None) -> DataFrame:
+    return st_ops.station_facet_filter(_stations(spark, data_dir), city, charger_type, status)
+
+
+def station_multi_filter(spark: SparkSession, data_dir: str, clusters=(), chargers=()) -> DataFrame:
+    return st_ops.station_multi_filter(_stations(spark, data_dir), clusters, chargers)
+
+
+def revenue_range_filter(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
+    return st_ops.revenue_range_filter(_stations(spark, data_dir), lo, hi)
+
+
+def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.facet_values(_stations(spark, data_dir))
+
+
+def selection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.selection_profile(_stations(spark, data_dir))
+
+
+def charger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.charger_summary(_stations(spark, data_dir))
+
+
+def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.fleet_rollup(_stations(spark, data_dir))
+
+
+def top_stations_by_revenue(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return st_ops.top_stations_by_revenue(_stations(spark, data_dir), n)
+
+
+def top_stations_by_energy(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return st_ops.top_stations_by_energy(_stations(spark, data_dir), n)
+
+
+def busiest_stations(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
+    return st_ops.busiest_stations(_stations(spark, data_dir), n)
+
+
+def best_charger_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.best_charger_type(_stations(spark, data_dir))
+
+
+def cluster_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.cluster_averages(_stations(spark, data_dir))
+
+
+def cluster_charger_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    selection = st_ops.station_multi_filter(_stations(spark, data_dir))
+    return st_ops.cluster_charger_sessions(
+        _stations(spark, data_dir).join(selection.select("station_id"), "station_id", "left_semi"))
+
+
+def cluster_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.cluster_metrics_long(st_ops.cluster_averages(_stations(spark, data_dir)))
+
+
+def cluster_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    stations = _stations(spark, data_dir)
+    features = st_ops.station_features(stations, _sessions(spark, data_dir))
+    return st_ops.cluster_insights(features, stations.select("station_id", "cluster_id"))
