@@ -164,3 +164,62 @@ def cluster_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = _stations(spark, data_dir)
     features = st_ops.station_features(stations, _sessions(spark, data_dir))
     return st_ops.cluster_insights(features, stations.select("station_id", "cluster_id"))
+
+
+# Recommendation
+
+from chargegrid.operators import recommend as rec  # noqa: E402
+
+
+def _requests(spark, data_dir):
+    return tables.request_scan(spark, data_dir)
+
+
+def _legs(spark, data_dir):
+    return tables.road_leg_scan(spark, data_dir)
+
+
+def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rec.request_validate(_requests(spark, data_dir))
+
+
+def nearest_stations(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    return rec.nearest_stations(_requests(spark, data_dir), _stations(spark, data_dir), k)
+
+
+def pair_distance_eta(spark: SparkSession, data_dir: str, speed_kmph: float = rec.DEFAULT_SPEED_KMPH) -> DataFrame:
+    return rec.pair_distance_eta(_legs(spark, data_dir), _requests(spark, data_dir), _stations(spark, data_dir), speed_kmph)
+
+
+def reachable_filter(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    return rec.reachable_filter(_requests(spark, data_dir), _stations(spark, data_dir), k)
+
+
+def road_leg_override(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    return rec.road_leg_override(_requests(spark, data_dir), _stations(spark, data_dir), _legs(spark, data_dir), k)
+
+
+def composite_score(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    return rec.composite_score(_requests(spark, data_dir), _stations(spark, data_dir), _legs(spark, data_dir), k)
+
+
+def prediction_adjusted_score(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    return rec.prediction_adjusted_score(_requests(spark, data_dir), _stations(spark, data_dir), _legs(spark, data_dir),
+                                         tables.prediction_scan(spark, data_dir), k)
+
+
+def minmax_score(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    return rec.minmax_score(_requests(spark, data_dir), _stations(spark, data_dir), k)
+
+
+def best_station(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    return rec.best_station(_requests(spark, data_dir), _stations(spark, data_dir), _legs(spark, data_dir), k)
+
+
+def candidate_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _rejected = rec.candidate_conform(_requests(spark, data_dir))
+    return rows
+
+
+def nearby_alternatives(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    return rec.nearby_alternatives(_requests(spark, data_dir), _stations(spark, data_dir), _legs(spark, data_dir), k=k)
