@@ -83,7 +83,8 @@ SELECT g.station_id, g.session_day, CAST(coalesce(d.daily_sessions, 0) AS BIGINT
 FROM g LEFT JOIN d ON g.station_id = d.station_id AND g.session_day = d.session_day
 """
 
-_BY_STATION = Window.partitionBy("station_id").orderBy("session_day")
+def _by_station():
+    return Window.partitionBy("station_id").orderBy("session_day")
 
 
 def lag_columns(lags=LAGS):
@@ -91,7 +92,7 @@ def lag_columns(lags=LAGS):
     cols = []
     for name, src in (("sessions", "daily_sessions"), ("energy", "daily_energy")):
         for k in lags:
-            cols.append(F.lag(F.col(src).cast("double"), k, 0.0).over(_BY_STATION).alias(f"{name}_lag_{k}"))
+            cols.append(F.lag(F.col(src).cast("double"), k, 0.0).over(_by_station()).alias(f"{name}_lag_{k}"))
     return cols
 
 
@@ -100,7 +101,7 @@ def rolling_columns(windows=ROLLS):
     cols = []
     for name, src in (("sessions", "daily_sessions"), ("energy", "daily_energy")):
         for n in windows:
-            w = _BY_STATION.rowsBetween(-n, -1)
+            w = _by_station().rowsBetween(-n, -1)
             cols.append(F.coalesce(F.avg(F.col(src).cast("double")).over(w), F.lit(0.0)).alias(f"{name}_roll_{n}"))
     return cols
 

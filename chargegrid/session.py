@@ -69,3 +69,27 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of ``job``."""
     return os.path.join(shared_root(spark), job, uuid.uuid4().hex[:12])
+
+
+_SHIPPED_KEY = "spark.chargegrid.pyfile"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Grouped pandas functions are pickled by reference, so every executor's
+    Python worker must be able to import ``chargegrid``. The package is zipped
+    into the shared folder and added with ``addPyFile``, as ``--py-files``
+    would do at submit time.
+    """
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_root(spark), "pyfiles", uuid.uuid4().hex[:12])
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "chargegrid"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, archive)
