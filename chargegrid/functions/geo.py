@@ -86,3 +86,126 @@ def max_distance_to_box_km(qlat, qlon, lat_lo, lat_hi, lon_lo, lon_hi) -> Column
         F.cos(F.radians(F.least(F.abs(_c(lat_lo)), F.abs(_c(lat_hi))))))
     spread = F.lit(EARTH_RADIUS_KM) * (half_lat + max_cos * half_lon)
     return F.least(haversine_km(qlat, qlon, clat, clon) + spread, F.lit(math.pi * EARTH_RADIUS_KM))
+
+
+# ------------------------------------------------------------------ Albers
+# California Albers equal-area conic on the GRS80 ellipsoid: semi-major axis
+# 6378137 m, inverse flattening 298.257222101, standard parallels 34 and 40.5,
+# central meridian -120, latitude of origin 0, false easting 0, false
+# northing -4,000,000 m.
+GRS80_A = 6378137.0
+GRS80_INV_F = 298.257222101
+ALBERS_PARALLELS = (34.0, 40.5)
+ALBERS_ORIGIN_LAT = 0.0
+ALBERS_CENTRAL_MERIDIAN = -120.0
+ALBERS_FALSE_EASTING = 0.0
+ALBERS_FALSE_NORTHING = -4_000_000.0
+
+
+class AlbersConic:
+    """Constants of an ellipsoidal Albers equal-area conic (Snyder 1987, section 14)."""
+
+    def __init__(self, a=GRS80_A, inv_f=GRS80_INV_F, parallels=ALBERS_PARALLELS, origin_lat=ALBERS_ORIGIN_LAT,
+                 central_meridian=ALBERS_CENTRAL_MERIDIAN, false_easting=ALBERS_FALSE_EASTING,
+                 false_northing=ALBERS_FALSE_NORTHING):
+        f = 1.0 / inv_f
+        self.a = a
+        self.e2 = 2 * f - f * f
+        self.e = math.sqrt(self.e2)
+        self.lon0 = central_meridian
+        self.fe, self.fn = false_easting, false_northing
+        p1, p2 = (math.radians(p) for p in parallels)
+        m1, m2 = self._m(p1), self._m(p2)
+        q1, q2, q0 = self._q(p1), self._q(p2), self._q(math.radians(origin_lat))
+        self.n = (m1 * m1 - m2 * m2) / (q2 - q1)
+        self.C = m1 * m1 + self.n * q1
+        self.rho0 = a * math.sqrt(self.C - self.n * q0) / self.n
+        self.qp = self._q(math.pi / 2)
+        e2 = self.e2
+        e4, e6 = e2 * e2, e2 * e2 * e2
+        # Series for latitude from authalic latitude.
+        self.c2 = e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040
+        self.c4 = 23 * e4 / 360 + 251 * e6 / 3780
+        self.c6 = 761 * e6 / 45360
+
+    def _m(self, phi):
+        return math.cos(phi) / math.sqrt(1 - self.e2 * math.sin(phi) ** 2)
+
+    def _q(self, phi):
+        e, s = self.e, math.sin(phi)
+        return (1 - self.e2) * (s / (1 - self.e2 * s * s) - (1 / (2 * e)) * math.log((1 - e * s) / (1 + e * s)))
+
+    def inverse(self, x: float, y: float) -> tuple[float, float]:
+        """(lon, lat) in degrees of projected metres (x, y)."""
+        xx, yy = x - self.fe, self.rho0 - (y - self.fn)
+        rho = math.hypot(xx, yy)
+        theta = math.atan2(xx, yy)
+        q = (self.C - rho * rho * self.n * self.n / (self.a * self.a)) / self.n
+        beta = math.asin(max(-1.0, min(1.0, q / self.qp)))
+        phi = beta + self.c2 * math.sin(2 * beta) + self.c4 * math.sin(4 * beta) + self.c6 * math.sin(6 * beta)
+        return self.lon0 + math.degrees(theta / self.n), math.degrees(phi)
+
+    def inverse_columns(self, x: Column, y: Column) -> tuple[Column, Column]:
+        """The same inverse as Spark expressions: (lon, lat) in degrees."""
+        xx = x - F.lit(self.fe)
+        yy = F.lit(self.rho0) - (y - F.lit(self.fn))
+        rho2 = xx * xx + yy * yy
+        theta = F.atan2(xx, yy)
+        q = (F.lit(self.C) - rho2 * F.lit(self.n * self.n / (self.a * self.a))) / F.lit(self.n)
+        beta = F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), q / F.lit(self.qp))))
+        phi = beta + F.lit(self.c2) * F.sin(2 * beta) + F.lit(self.c4) * F.sin(4 * beta) + F.lit(self.c6) * F.sin(6 * beta)
+        return F.lit(self.lon0) + F.degrees(theta / F.lit(self.n)), F.degrees(phi)
+
+
+CALIFORNIA_ALBERS = AlbersConic()
+
+
+# -------------------------------------------------------- point in polygon
+
+def _ring_test(ring: Column, px: Column, py: Column) -> Column:
+    """struct(crossings, on_edge) of a horizontal ray from (px, py) against a closed ring of (lon, lat)."""
+    segs = F.arrays_zip(F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring) - 1).alias("b"))
+
+    def step(acc, s):
+        x1, y1, x2, y2 = s["a"]["lon"], s["a"]["lat"], s["b"]["lon"], s["b"]["lat"]
+        crosses = ((y1 > py) != (y2 > py)) & (px < F.try_divide((x2 - x1) * (py - y1), y2 - y1) + x1)
+        on_edge = (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) == 0) \
+            & (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2)) \
+            & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2))
+        return F.struct(
+            (acc["crossings"] + F.when(crosses, F.lit(1)).otherwise(F.lit(0))).alias("crossings"),
+            (acc["on_edge"] | F.coalesce(on_edge, F.lit(False))).alias("on_edge"),
+        )
+
+    init = F.struct(F.lit(0).alias("crossings"), F.lit(False).alias("on_edge"))
+    return F.aggregate(segs, init, step)
+
+
+def point_in_polygon(rings: Column, px: Column, py: Column) -> Column:
+    """True when (px, py) is inside the first ring and in no later ring; edges count as outside.
+
+    ``rings`` is array<array<struct<lon, lat>>> with closed rings. Even-odd rule per ring.
+    """
+    tests = F.transform(rings, lambda r: _ring_test(r, px, py))
+    any_edge = F.exists(tests, lambda t: t["on_edge"])
+    in_outer = (F.get(tests, 0)["crossings"] % 2) == 1
+    in_hole = F.exists(F.slice(tests, 2, F.greatest(F.size(tests) - 1, F.lit(1))), lambda t: (t["crossings"] % 2) == 1)
+    in_hole = F.when(F.size(tests) > 1, in_hole).otherwise(F.lit(False))
+    return in_outer & ~in_hole & ~any_edge
+
+
+def point_in_rings_py(rings, px: float, py: float) -> bool:
+    """Plain-Python version of ``point_in_polygon`` for checks on small inputs."""
+    def ring(r):
+        cross, edge = 0, False
+        for (x1, y1), (x2, y2) in zip(r[:-1], r[1:]):
+            if (y1 > py) != (y2 > py) and px < (x2 - x1) * (py - y1) / (y2 - y1) + x1:
+                cross += 1
+            if ((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) == 0 and min(x1, x2) <= px <= max(x1, x2) \
+                    and min(y1, y2) <= py <= max(y1, y2):
+                edge = True
+        return cross, edge
+    res = [ring(r) for r in rings]
+    if any(e for _, e in res):
+        return False
+    return res[0][0] % 2 == 1 and not any(c % 2 == 1 for c, _ in res[1:])
