@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.operators import kpis
+from chargegrid.operators import recommend as rec
+from chargegrid.operators import stations as st_ops
 from chargegrid.sources import tables
 
 
@@ -83,7 +85,6 @@ def city_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Stations and sessions
 
-from chargegrid.operators import stations as st_ops  # noqa: E402
 
 
 def tariff_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +169,6 @@ def cluster_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Recommendation
 
-from chargegrid.operators import recommend as rec  # noqa: E402
 
 
 def _requests(spark, data_dir):
