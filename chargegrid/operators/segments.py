@@ -198,3 +198,26 @@ def silhouette(matrix: DataFrame, labels: DataFrame, sample_points: int | None =
     out = s.agg(F.avg(sv).alias("silhouette"), F.count(F.lit(1)).alias("n_points")) \
         .select("silhouette", "n_points", F.lit(int(k)).cast("long").alias("n_clusters"))
     return out
+
+
+def _feature_matrix_sql() -> str:
+    from chargegrid.operators.stations import STATION_FEATURES_SQL
+    stats = ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_pop(CAST({c} AS DOUBLE)) AS s_{c}"
+                      for c in NUMERIC_FEATURES)
+    zs = ", ".join(f"CASE WHEN f.{c} IS NULL OR s_{c} IS NULL OR s_{c} = 0 THEN 0.0 ELSE (f.{c} - m_{c}) / s_{c} END"
+                   for c in NUMERIC_FEATURES)
+    return f"""
+WITH f AS ({STATION_FEATURES_SQL}),
+st AS (SELECT {stats},
+              list_sort(list(charger_type) FILTER (WHERE charger_type IS NOT NULL)) AS lv0,
+              bool_or(charger_type IS NULL) AS hn FROM f),
+v AS (SELECT *, CASE WHEN hn THEN list_append(list_distinct(lv0), NULL) ELSE list_distinct(lv0) END AS levels FROM st)
+SELECT f.station_id,
+       [{zs}] || list_transform(v.levels, lambda l: CASE WHEN (l IS NULL AND f.charger_type IS NULL) OR l = f.charger_type
+                                                  THEN 1.0 ELSE 0.0 END) AS features,
+       v.levels
+FROM f, v
+"""
+
+
+FEATURE_MATRIX_SQL = _feature_matrix_sql()

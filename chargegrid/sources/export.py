@@ -16,7 +16,10 @@ from chargegrid import schemas
 from chargegrid.sources.tables import table_path
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "",
-               "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# On read, an unquoted empty field is null and a quoted empty field ("") is the empty string:
+# the parser reports the former as the null marker, which must then differ from "".
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 STATION_EXPORT = T.StructType([
     T.StructField("station_id", T.LongType()), T.StructField("name", T.StringType()),
@@ -40,7 +43,7 @@ def _write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def station_csv_export(stations: DataFrame, path: str) -> DataFrame:
