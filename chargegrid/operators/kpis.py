@@ -392,3 +392,27 @@ SELECT city_key, stations, active_stations,
        sessions, CAST(round(e, 2) AS DOUBLE) AS energy_kwh, CAST(round(r, 2) AS DOUBLE) AS revenue
 FROM g
 """
+
+
+OVERVIEW_KPIS_SQL = f"""
+WITH s AS ({NETWORK_SUMMARY_SQL}),
+k AS (
+  SELECT s.*, CAST(total_sessions AS DOUBLE) / 30 AS sessions_per_day,
+         CASE WHEN total_sessions = 0 THEN 0.0 ELSE total_energy_kwh / total_sessions END AS energy_per_session,
+         CASE WHEN total_sessions = 0 THEN 0.0 ELSE total_revenue / total_sessions END AS revenue_per_session,
+         CASE WHEN total_energy_kwh = 0 THEN 0.0 ELSE total_revenue / total_energy_kwh END AS revenue_per_kwh,
+         CASE WHEN total_stations = 0 THEN 0.0 ELSE total_revenue / total_stations END AS revenue_per_station,
+         CASE WHEN total_stations = 0 THEN 0.0 ELSE CAST(total_sessions AS DOUBLE) / total_stations END AS sessions_per_station
+  FROM s
+), a AS (
+  SELECT k.*, list_filter([CASE WHEN station_utilization < 60 THEN 'expand_marketing' END,
+                           CASE WHEN revenue_per_kwh < 0.25 THEN 'review_pricing' END,
+                           CASE WHEN energy_per_session < 15 THEN 'promote_longer_sessions' END], lambda x: x IS NOT NULL) AS acts
+  FROM k
+)
+SELECT total_stations, total_sessions, total_energy_kwh, total_revenue, station_utilization, sessions_per_day,
+       energy_per_session, revenue_per_session, revenue_per_kwh, revenue_per_station, sessions_per_station,
+       CASE WHEN station_utilization < 50 THEN 'Low' ELSE 'Good' END AS utilization_label,
+       CASE WHEN len(acts) = 0 THEN ['optimal'] ELSE acts END AS actions
+FROM a
+"""
