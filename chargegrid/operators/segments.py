@@ -209,9 +209,9 @@ def _feature_matrix_sql() -> str:
     return f"""
 WITH f AS ({STATION_FEATURES_SQL}),
 st AS (SELECT {stats},
-              list_sort(list(charger_type) FILTER (WHERE charger_type IS NOT NULL)) AS lv0,
+              list_sort(list_distinct(list(charger_type) FILTER (WHERE charger_type IS NOT NULL))) AS lv0,
               bool_or(charger_type IS NULL) AS hn FROM f),
-v AS (SELECT *, CASE WHEN hn THEN list_append(list_distinct(lv0), NULL) ELSE list_distinct(lv0) END AS levels FROM st)
+v AS (SELECT *, CASE WHEN hn THEN list_append(lv0, NULL) ELSE lv0 END AS levels FROM st)
 SELECT f.station_id,
        [{zs}] || list_transform(v.levels, lambda l: CASE WHEN (l IS NULL AND f.charger_type IS NULL) OR l = f.charger_type
                                                   THEN 1.0 ELSE 0.0 END) AS features,
