@@ -20,6 +20,11 @@ DEFAULT_AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
 DEFAULT_DAY = dt.date(2026, 6, 30)
 
 
+def _ntz(value: dt.datetime):
+    """A wall-clock timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two single-row aggregates side by side."""
     return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
@@ -97,8 +102,8 @@ def day_totals(sessions: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     day_rows = sessions.select("session_id", "cost", "session_date").where(
-        (F.col("session_date") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("session_date") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("session_date") >= _ntz(start))
+        & (F.col("session_date") < _ntz(end))
     )
     return distinct_sessions(day_rows).agg(
         F.count(F.lit(1)).alias("sessions"), exact_sum("cost").alias("_revenue")
@@ -122,7 +127,7 @@ def trailing_week_metrics(sessions: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
     """Sessions from as_of minus ``days`` to as_of, both ends inclusive."""
     start = as_of - dt.timedelta(days=days)
     rows = sessions.select("session_id", "energy_consumed_kwh", "duration_min", "cost", "session_date").where(
-        F.col("session_date").between(F.lit(start).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz"))
+        F.col("session_date").between(_ntz(start), _ntz(as_of))
     )
     return distinct_sessions(rows).agg(
         F.count(F.lit(1)).alias("weekly_sessions"),
@@ -131,8 +136,8 @@ def trailing_week_metrics(sessions: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
         _mean_half_up("energy_consumed_kwh").alias("avg_energy_per_session"),
         _mean_half_up("duration_min").alias("avg_duration_min"),
     ).select(
-        F.lit(start).cast("timestamp_ntz").alias("period_start"),
-        F.lit(as_of).cast("timestamp_ntz").alias("period_end"),
+        _ntz(start).alias("period_start"),
+        _ntz(as_of).alias("period_end"),
         "weekly_sessions",
         round_half_up(F.col("_e")).alias("weekly_energy_kwh"),
         round_half_up(F.col("_r")).alias("weekly_revenue"),
@@ -271,8 +276,8 @@ def weekday_sessions(sessions: DataFrame, as_of: dt.date = DEFAULT_DAY) -> DataF
     days = spark.range(7).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
     counts = distinct_sessions(
         sessions.select("session_id", "session_date").where(
-            (F.col("session_date") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("session_date") < F.lit(end).cast("timestamp_ntz"))
+            (F.col("session_date") >= _ntz(start))
+            & (F.col("session_date") < _ntz(end))
         )
     ).groupBy(F.to_date("session_date").alias("day")).agg(F.count(F.lit(1)).alias("sessions"))
     return days.join(counts, "day", "left").select(
