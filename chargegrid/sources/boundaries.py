@@ -23,7 +23,8 @@ GEOJSON_FEATURE = T.StructType([
     T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
     T.StructField("geometry", T.StructType([
         T.StructField("type", T.StringType()),
-        # Polygon coordinates are rings of [x, y]; MultiPolygon adds one level.
+        # Read as JSON text, then parsed by geometry type: Polygon coordinates are
+        # rings of [x, y]; MultiPolygon adds one level.
         T.StructField("coordinates", T.StringType()),
     ])),
 ])
@@ -42,9 +43,9 @@ def read_geojson_lines(spark: SparkSession, path: str) -> DataFrame:
     polys = F.when(gtype == "MultiPolygon", F.from_json("geometry.coordinates", T.ArrayType(_COORDS))) \
         .when(gtype == "Polygon", F.array(F.from_json("geometry.coordinates", _COORDS)))
     parts = raw.select(
-        F.coalesce(F.get(props, F.lit("boundary_id")).try_cast("long"), F.col("id")).alias("boundary_id"),
-        F.get(props, F.lit("cdtfa_city")).alias("cdtfa_city"),
-        F.get(props, F.lit("name")).alias("name"),
+        F.coalesce(F.try_element_at(props, F.lit("boundary_id")).try_cast("long"), F.col("id")).alias("boundary_id"),
+        F.try_element_at(props, F.lit("cdtfa_city")).alias("cdtfa_city"),
+        F.try_element_at(props, F.lit("name")).alias("name"),
         F.posexplode_outer(polys).alias("part", "coords"),
     )
     return parts.select("boundary_id", F.col("part").cast("int").alias("part"), "cdtfa_city", "name",

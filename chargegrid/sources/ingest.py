@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargegrid import schemas
+from chargegrid.session import shared_root
 from chargegrid.sources.snapshots import read_snapshot, write_snapshot
 from chargegrid.sources.tables import conform
 
@@ -92,6 +93,7 @@ def session_ingest(spark: SparkSession, raw: DataFrame, stations: DataFrame, tab
     Sessions already in the table (or already quarantined) are skipped, so a
     rerun over the same input adds no rows.
     """
+    shared_root(spark)
     batch = conform(raw, schemas.SESSIONS).dropDuplicates(["session_id"])
     known = stations.select("station_id").distinct()
     accepted = batch.join(known, "station_id", "left_semi").select(*schemas.SESSIONS.fieldNames())
@@ -125,6 +127,7 @@ def table_load(spark: SparkSession, batch: DataFrame, target_path: str, mode: st
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}, got {mode!r}")
+    shared_root(spark)
     existing = _read_or_none(spark, target_path)
     if mode == "create" and existing is not None:
         raise FileExistsError(f"table already exists: {target_path}")

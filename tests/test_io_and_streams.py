@@ -121,3 +121,36 @@ def test_session_stream_restart_duplicates_and_late_rows(spark):
     assert totals == {10: (3, 13.5, 3.63), 11: (2, 9.5, 3.13)}
     win = {(r.station_id, r.window_start): r.sessions for r in ss.window_table(spark, root).collect()}
     assert win[(10, dt.datetime(2026, 3, 1))] == 3 and win[(10, dt.datetime(2026, 2, 23))] == 2
+
+
+def test_boundary_load_from_geojson_lines(spark):
+    import json
+
+    from chargegrid.functions.geo import CALIFORNIA_ALBERS
+    from chargegrid.plans.geography import run_boundary_load
+
+    folder = _tmp()
+    src = os.path.join(folder, "cities.geojsonl")
+    square = [[[-1000.0, -1000.0], [1000.0, -1000.0], [1000.0, 1000.0], [-1000.0, 1000.0], [-1000.0, -1000.0]]]
+    # Made-up features: a polygon, a two-part multipolygon, an open ring and a ring that is too short.
+    features = [
+        {"type": "Feature", "id": 1, "properties": {"CDTFA_CITY": "ALDER BAY", "NAME": "Alder Bay"},
+         "geometry": {"type": "Polygon", "coordinates": square}},
+        {"type": "Feature", "id": 2, "properties": {"NAME": "Two Parts"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [square, [[[p[0] + 5000, p[1]] for p in square[0]]]]}},
+        {"type": "Feature", "id": 3, "properties": {"NAME": "Open"},
+         "geometry": {"type": "Polygon", "coordinates": [square[0][:-1]]}},
+        {"type": "Feature", "id": 4, "properties": {"NAME": "Short"},
+         "geometry": {"type": "Polygon", "coordinates": [[[0.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]}},
+    ]
+    with open(src, "w") as fh:
+        for f in features:
+            fh.write(json.dumps(f) + "\n")
+    out = run_boundary_load(spark, src, os.path.join(folder, "out"))
+    rows = {(r.boundary_id, r.part): r for r in out.collect()}
+    assert sorted(rows) == [(1, 0), (2, 0), (2, 1)]
+    assert rows[(1, 0)].cdtfa_city == "ALDER BAY" and rows[(2, 1)].name == "Two Parts"
+    lon, lat = CALIFORNIA_ALBERS.inverse(-1000.0, -1000.0)
+    assert rows[(1, 0)].rings[0][0].lon == pytest.approx(lon) and rows[(1, 0)].rings[0][0].lat == pytest.approx(lat)
+    q = {r.boundary_id: r.quarantine_reason for r in spark.read.parquet(os.path.join(folder, "out", "quarantine")).collect()}
+    assert q == {3: "outer_ring_not_closed", 4: "outer_ring_too_short"}
