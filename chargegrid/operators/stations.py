@@ -489,3 +489,47 @@ SELECT l.cluster_id, count(*) AS station_count, avg(CAST(total_sessions AS DOUBL
        coalesce(any_value(m.common), 'Unknown') AS common_charger
 FROM l LEFT JOIN m ON l.cluster_id = m.cluster_id GROUP BY l.cluster_id
 """
+
+
+def session_billing_audit(sessions: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and calendar month: sessions, mispriced and clamped counts, billed and rated totals.
+
+    One pass over the distinct sessions joined once to the station tariffs
+    and charger types; ``session_rating`` and ``session_clamp`` rules apply
+    per session, then a partial-then-final aggregate per (station, month).
+    A session without a start time falls in a null month.
+    """
+    price, fee, _label = tariff_columns(F.col("usage_cost"))
+    attrs = stations.select("station_id", "charger_type", price.alias("_p"), fee.alias("_f"))
+    s = distinct_sessions(sessions.select("session_id", "station_id", "energy_consumed_kwh", "duration_min", "cost",
+                                          "session_date")).join(attrs, "station_id", "left")
+    rated = round_half_up(F.col("energy_consumed_kwh").cast("decimal(20,4)") * F.col("_p").cast("decimal(20,10)")
+                          + F.col("_f").cast("decimal(20,10)"))
+    e, d = F.col("energy_consumed_kwh"), F.col("duration_min")
+    clamped = F.coalesce(e != F.least(F.greatest(e, _bound(0)), _bound(1)), F.lit(False)) \
+        | F.coalesce(d != F.least(F.greatest(d, _bound(2)), _bound(3)), F.lit(False))
+    per = s.select("station_id", F.trunc(F.to_date("session_date"), "month").alias("month"), "cost",
+                   rated.alias("rated"), clamped.alias("clamped"))
+    g = per.groupBy("station_id", "month").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("rated").isNotNull() & F.col("cost").isNotNull() & (F.col("rated") != F.col("cost")))
+        .alias("mispriced"),
+        F.count_if("clamped").alias("clamped"),
+        exact_sum("cost").alias("_b"),
+        exact_sum("rated").alias("_r"),
+    )
+    return g.select("station_id", "month", "sessions", "mispriced", "clamped",
+                    round_half_up(F.col("_b")).alias("billed_total"), round_half_up(F.col("_r")).alias("rated_total"))
+
+
+SESSION_BILLING_AUDIT_SQL = f"""
+WITH r AS ({SESSION_RATING_SQL}), c AS ({SESSION_CLAMP_SQL}),
+j AS (SELECT r.station_id, CAST(date_trunc('month', c.session_date) AS DATE) AS month, r.billed_cost, r.rated_cost,
+             r.cost_differs, c.was_clamped
+      FROM r JOIN c ON r.session_id = c.session_id)
+SELECT station_id, month, count(*) AS sessions, count(*) FILTER (WHERE cost_differs) AS mispriced,
+       count(*) FILTER (WHERE was_clamped) AS clamped,
+       CAST(round(coalesce(sum(CAST(billed_cost AS DECIMAL(38,10))), 0), 2) AS DOUBLE) AS billed_total,
+       CAST(round(coalesce(sum(CAST(rated_cost AS DECIMAL(38,10))), 0), 2) AS DOUBLE) AS rated_total
+FROM j GROUP BY station_id, month
+"""

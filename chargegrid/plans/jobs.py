@@ -223,3 +223,7 @@ def candidate_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_alternatives(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
     return rec.nearby_alternatives(_requests(spark, data_dir), _stations(spark, data_dir), _legs(spark, data_dir), k=k)
+
+
+def session_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.session_billing_audit(_sessions(spark, data_dir), _stations(spark, data_dir))
