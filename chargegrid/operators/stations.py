@@ -533,3 +533,38 @@ SELECT station_id, month, count(*) AS sessions, count(*) FILTER (WHERE cost_diff
        CAST(round(coalesce(sum(CAST(rated_cost AS DECIMAL(38,10))), 0), 2) AS DOUBLE) AS rated_total
 FROM j GROUP BY station_id, month
 """
+
+
+def station_duplicates(stations: DataFrame) -> DataFrame:
+    """(station_id, original_station_id) for stations re-registered with another station's exact content.
+
+    Stations are grouped by every column except station_id (nulls equal);
+    in a group of several, each station other than the lowest id maps to
+    that lowest id. The grouping is one shuffle on the content, with the
+    group's lowest id found by a partial aggregate.
+    """
+    content = [c for c in stations.columns if c != "station_id"]
+    firsts = stations.groupBy(*content).agg(F.min("station_id").alias("original_station_id"),
+                                            F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    a, b = stations.alias("a"), firsts.alias("b")
+    same = None
+    for c in content:
+        eq = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+        same = eq if same is None else same & eq
+    return a.join(b, same).where(F.col("a.station_id") != F.col("b.original_station_id")) \
+        .select(F.col("a.station_id").alias("station_id"), F.col("b.original_station_id").alias("original_station_id"))
+
+
+def _station_duplicates_sql() -> str:
+    from chargegrid.schemas import STATIONS
+    content = [c for c in STATIONS.fieldNames() if c != "station_id"]
+    cols = ", ".join(content)
+    on = " AND ".join(f"s.{c} IS NOT DISTINCT FROM g.{c}" for c in content)
+    return f"""
+WITH g AS (SELECT {cols}, min(station_id) AS original_station_id, count(*) AS n FROM stations GROUP BY ALL HAVING count(*) > 1)
+SELECT s.station_id, g.original_station_id FROM stations s JOIN g ON {on}
+WHERE s.station_id <> g.original_station_id
+"""
+
+
+STATION_DUPLICATES_SQL = _station_duplicates_sql()

@@ -227,3 +227,7 @@ def nearby_alternatives(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT
 
 def session_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return st_ops.session_billing_audit(_sessions(spark, data_dir), _stations(spark, data_dir))
+
+
+def station_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st_ops.station_duplicates(_stations(spark, data_dir))
