@@ -33,7 +33,7 @@ def _overwrite_batch(df: DataFrame, path: str) -> None:
 
 
 def start_request_stream(spark: SparkSession, source: str, stations: DataFrame, road_legs: DataFrame, root: str,
-                         k: int = rec.DEFAULT_K, files_per_batch: int | None = 1,
+                         k: int = rec.DEFAULT_K, files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     recs_path, rej_path = os.path.join(root, "recommendations"), os.path.join(root, "rejected")
 

@@ -166,7 +166,7 @@ def update_totals(spark: SparkSession, store: SessionStore, new_rows: DataFrame)
 
 def start_session_pipeline(spark: SparkSession, source: str, root: str, stations: DataFrame | None = None,
                            daily: bool = False, windows: bool = False, totals: bool = False,
-                           files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the streaming ingest; optional derived tables are refreshed after each batch."""
     store = SessionStore(root)
 
