@@ -137,6 +137,7 @@ def table_load(spark: SparkSession, batch: DataFrame, target_path: str, mode: st
         .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     sizes = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.select("_pid", "_first", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    # One offset row per input partition: the broadcast is bounded by the partition count.
     numbered = rows.join(F.broadcast(offsets), "_pid").select(
         (F.lit(int(top)) + F.col("_off") + (F.col("_mid") - F.col("_first")) + 1).cast("long").alias("session_id"),
         *cols)

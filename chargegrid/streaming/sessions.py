@@ -129,6 +129,8 @@ def update_windows(spark: SparkSession, store: SessionStore, days: list, window_
     hi = max(days)
     near = daily.where(F.col("session_day").between(F.date_sub(F.lit(lo), window_days - 1),
                                                     F.date_add(F.lit(hi), window_days - 1)))
+    # ``starts`` holds at most 7 window days per touched calendar day, so broadcasting it is bounded
+    # by the time span of one batch, not by the data volume.
     per_start = near.select("station_id", "daily_sessions", "daily_energy",
                             F.explode(F.sequence(F.date_sub("session_day", window_days - 1), F.col("session_day")))
                             .alias("window_day")).join(F.broadcast(starts), "window_day")
