@@ -115,3 +115,9 @@ def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     if store.load_forecast_models(spark, root) is None:
         forecast_training(spark, data_dir)
     return run_forecast_publish(spark, tables.session_scan(spark, data_dir), root)
+
+
+def forecast_baseline_comparison(spark: SparkSession, data_dir: str, n_trees: int = fc.N_TREES) -> DataFrame:
+    """Forest holdout error per station and target next to the same-day-last-week baseline."""
+    feats = _features(spark, data_dir)
+    return fc.baseline_comparison(fc.forecast_fit(feats, n_trees), fc.seasonal_naive_holdout(feats))

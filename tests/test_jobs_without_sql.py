@@ -155,3 +155,16 @@ def test_segmentation_laws(spark, small_dir):
         assert all(own <= np.sum((x - means[k]) ** 2) + 1e-9 for k in ks)
     firsts = [min(s for s in labels if labels[s] == k) for k in ks]
     assert firsts == sorted(firsts)
+
+
+def test_baseline_comparison_reports_both_errors(spark, fitted):
+    feats, models = fitted
+    preds = fc.predict_holdout(feats, models)
+    base = fc.seasonal_naive_holdout(feats)
+    cmp = {(r.station_id, r.target): r for r in fc.baseline_comparison(preds, base).collect()}
+    naive = {(r.station_id, r.target): r for r in fc.forecast_metrics(base, feats.select("station_id", "is_holdout")).collect()}
+    assert set(cmp) == set(naive) and cmp
+    for key, r in cmp.items():
+        assert r.baseline_mae == pytest.approx(naive[key].mae) and r.baseline_rmse == pytest.approx(naive[key].rmse)
+        assert r.model_rmse >= r.model_mae - 1e-12
+        assert r.mae_ratio is None or r.mae_ratio == pytest.approx(r.model_mae / r.baseline_mae)
