@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from chargegrid import schemas
 from chargegrid.sources import export, ingest, store
