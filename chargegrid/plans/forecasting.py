@@ -69,8 +69,7 @@ def forecast_fit(spark: SparkSession, data_dir: str, n_trees: int = fc.N_TREES)
 
 
 def forecast_recursive(spark: SparkSession, data_dir: str, n_trees: int = fc.N_TREES) -> DataFrame:
-    feats = _features(spark, data_dir)
-    return fc.forecast_recursive(feats, fc.fit_models(feats, n_trees))
+    return fc.fit_and_forecast(_features(spark, data_dir), n_trees)
 
 
 def run_forecast_training(spark: SparkSession, sessions: DataFrame, root: str, n_trees: int = fc.N_TREES) -> DataFrame:

@@ -168,3 +168,11 @@ def test_baseline_comparison_reports_both_errors(spark, fitted):
         assert r.baseline_mae == pytest.approx(naive[key].mae) and r.baseline_rmse == pytest.approx(naive[key].rmse)
         assert r.model_rmse >= r.model_mae - 1e-12
         assert r.mae_ratio is None or r.mae_ratio == pytest.approx(r.model_mae / r.baseline_mae)
+
+
+def test_fit_and_forecast_equals_stored_model_path(spark, fitted):
+    feats, models = fitted
+    dense = feats.select("station_id", "session_day", "daily_sessions", "daily_energy")
+    a = {(r.station_id, r.step): (r.sessions, r.energy) for r in fc.forecast_recursive(dense, models).collect()}
+    b = {(r.station_id, r.step): (r.sessions, r.energy) for r in fc.fit_and_forecast(feats, n_trees=20).collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
