@@ -121,3 +121,17 @@ def test_station_scan_declared_schema(spark, odd_dir):
     from chargegrid.plans import jobs
     assert jobs.station_scan(spark, odd_dir).schema == schemas.STATIONS
     assert jobs.session_scan(spark, odd_dir).schema == schemas.SESSIONS
+
+
+def test_crowded_cells_are_refined_without_changing_the_answer(spark):
+    from chargegrid.operators import nearest as nn
+    rng = np.random.default_rng(11)
+    # Made-up dense spot: 60 stations within a few hundred metres, plus a few elsewhere.
+    rows = [(i, float(37.0 + rng.uniform(0, 0.004)), float(-122.0 + rng.uniform(0, 0.004))) for i in range(60)]
+    rows += [(100 + i, float(37.5 + i * 0.1), -122.2) for i in range(5)]
+    st = spark.createDataFrame(rows, "station_id long, latitude double, longitude double")
+    assert nn.choose_cell_deg(st, max_per_cell=16) < nn.DEFAULT_CELL_DEG
+    rq = spark.createDataFrame([(1, 37.002, -121.999), (2, 37.6, -122.2)], "request_id long, lat double, lon double")
+    coarse = sorted(tuple(r) for r in nn.nearest_stations(rq, st, k=10, cell_deg=nn.DEFAULT_CELL_DEG).collect())
+    fine = sorted(tuple(r) for r in nn.nearest_stations(rq, st, k=10, cell_deg=nn.choose_cell_deg(st, max_per_cell=16)).collect())
+    assert [r[:3] for r in coarse] == [r[:3] for r in fine]
