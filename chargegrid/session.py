@@ -8,6 +8,8 @@ and ``RECOMMENDED_CONF`` lists the settings the jobs are tuned for on a cluster.
 from __future__ import annotations
 
 import os
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -47,20 +49,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "charg
     return spark
 
 
+_ROOT_KEY = "spark.chargegrid.root"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name storage every executor can reach. Only
     a local-mode session without the setting gets a fresh private folder, which
-    is then recorded in the session so later calls reuse it.
+    is recorded under the library's own session key so later calls reuse it
+    (Spark does not let a running session change ``spark.checkpoint.dir``).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_ROOT_KEY, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="chargegrid-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(_ROOT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
     return root
@@ -79,16 +84,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Grouped pandas functions are pickled by reference, so every executor's
     Python worker must be able to import ``chargegrid``. The package is zipped
-    into the shared folder and added with ``addPyFile``, as ``--py-files``
-    would do at submit time.
+    beside the driver and handed to ``addPyFile``, which copies it to every
+    executor, as ``--py-files`` would do at submit time.
     """
     if spark.conf.get(_SHIPPED_KEY, None):
         return
-    import shutil
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_root(spark), "pyfiles", uuid.uuid4().hex[:12])
-    os.makedirs(target, exist_ok=True)
+    target = os.path.realpath(tempfile.mkdtemp(prefix="chargegrid-pyfiles-"))
     archive = shutil.make_archive(os.path.join(target, "chargegrid"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     spark.sparkContext.addPyFile(archive)

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -16,8 +15,6 @@ def _data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="chargegrid-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chargegrid-tests-"))
     yield session
 
 
