@@ -151,7 +151,7 @@ def token_ids(text: Column, path: str, special: bool = True) -> Column:
     else they are ordinary text.
     """
     def run(texts: pa.Array) -> pa.Array:
-        found = [codec(path, special).encode(t or "") for t in texts.to_pylist()]
+        found = [codec(path, special).encode(t.as_py() or "") for t in texts]
         ends = pa.array([0, *accumulate(map(len, found))], pa.int32())
         return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
@@ -161,7 +161,7 @@ def token_ids(text: Column, path: str, special: bool = True) -> Column:
 def decoded_text(ids: Column, path: str) -> Column:
     """The text of each array of token ids; null gives null."""
     def run(rows: pa.Array) -> pa.Array:
-        return pa.array([None if r is None else codec(path).decode(r) for r in rows.to_pylist()], pa.string())
+        return pa.array([codec(path).decode(r.as_py()) if r.is_valid else None for r in rows], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 

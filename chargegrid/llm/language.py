@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 16
-TRAINING_TEXTS = 20_000  # a language, at about this number
+TRAINING_TEXTS = 2_000  # a language, at about this number
 UNKNOWN = "und"
 PENALTY = 12.0
 STEPS = 12
@@ -60,27 +60,27 @@ class LanguageModel:
         smooth = counts + 0.1
         self.chances = (smooth / smooth.sum(axis=1, keepdims=True)).T.astype(np.float32)
 
-    def _mixture(self, chances: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, float]:
-        """Proportions of the languages in a text and its log-likelihood under them."""
-        share = np.full(chances.shape[1], 1 / chances.shape[1])
-        for _ in range(STEPS):
-            share = share * ((times / (chances @ share)) @ chances) / times.sum()
-        return share, float(times @ np.log(chances @ share))
+    def _mixture(self, chances: np.ndarray, times: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, float]:
+        """Proportions of the languages (rows) in a text and its log-likelihood under them."""
+        share, total = np.full(len(chances), 1 / len(chances)), times.sum()
+        for _ in range(steps):
+            share = share * (chances @ (times / (share @ chances))) / total
+        return share, float(times @ np.log(share @ chances))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The main language of a text and its proportion; ``und`` and 0 for a text without letters."""
         grams, times = trigrams(text or "")
         if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
-        chances = self.chances[grams].astype(np.float64)
-        alone = times @ np.log(chances)
+        chances = self.chances[grams].T.astype(np.float64, order="C")
+        alone = np.log(chances) @ times
         chosen, best = [int(alone.argmax())], float(alone.max())
         share = np.ones(1)
-        order = np.argsort(-self._mixture(chances, times)[0], kind="stable") if len(self.languages) > 1 else chosen
+        order = np.argsort(-self._mixture(chances, times, 2)[0], kind="stable")  # two steps tell which to try first
         for other in order:
             if other in chosen:
                 continue
-            trial, likelihood = self._mixture(chances[:, [*chosen, other]], times)
+            trial, likelihood = self._mixture(chances[[*chosen, other]], times)
             if likelihood - best <= PENALTY * np.log1p(times.sum()) / 2:
                 break
             chosen, share, best = [*chosen, int(other)], trial, likelihood
@@ -97,9 +97,11 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> LanguageModel:
     that the driver gathers. Rows without a language or text teach nothing.
     """
     known = labelled.where("lang is not null and text is not null")
-    parts = [(r["lang"], most / r["count"]) for r in known.groupBy("lang").count().collect()]
-    part = known.sparkSession.createDataFrame(parts, "lang string, part double")
-    chosen = known.join(part, "lang").where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < F.col("part") * (1 << 20))
+    parts = {r["lang"]: most / r["count"] for r in known.groupBy("lang").count().collect()}
+    if not parts:
+        return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS)))
+    part = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])[F.col("lang")]
+    chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < part * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
