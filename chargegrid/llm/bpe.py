@@ -21,17 +21,18 @@ from itertools import accumulate, filterfalse
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from chargegrid.llm.slices import with_columns
+
 # The split pattern of byte-level tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space; the first ten are ASCII.
 SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 AFTER_WORD = re.compile(r"(?<=\S) ")
 PLAIN = re.compile("[\x00-ɏ]*")  # letters and digits here are settled in every Unicode version
-KEPT = 200_000  # words a worker remembers
+KEPT = 100_000  # words a worker remembers
 
 
 class ByteBpe:
@@ -143,29 +144,18 @@ def codec(path: str, special: bool = True) -> ByteBpe:
     return ByteBpe(path, special)
 
 
-def token_ids(text: Column, path: str, special: bool = True) -> Column:
-    """Token ids of each whole text as an array; a null text counts as empty.
+def round_trip(docs: DataFrame, path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """Add the token ids of each whole ``text``, and the text that they decode to.
 
-    ``path`` is a byte-level tokenizer file that every executor can read. With
-    ``special``, the strings of special tokens in a text become those tokens,
-    else they are ordinary text.
+    ``path`` is a byte-level tokenizer file that every executor can read. A null
+    text counts as empty. Strings of special tokens in a text become those
+    tokens. All rows and columns stay.
     """
-    def run(texts: pa.Array) -> pa.Array:
-        found = [codec(path, special).encode(t.as_py() or "") for t in texts]
+    def work(rows: pa.RecordBatch) -> list[pa.Array]:
+        own = codec(path)
+        found = [own.encode(t.as_py() or "") for t in rows.column("text")]
         ends = pa.array([0, *accumulate(map(len, found))], pa.int32())
-        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
-
-    return F.arrow_udf(run, "array<int>")(text.cast("string"))
-
-
-def decoded_text(ids: Column, path: str) -> Column:
-    """The text of each array of token ids; null gives null."""
-    def run(rows: pa.Array) -> pa.Array:
-        return pa.array([codec(path).decode(r.as_py()) if r.is_valid else None for r in rows], pa.string())
-
-    return F.arrow_udf(run, "string")(ids)
-
+        return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *found]))),
+                pa.array([own.decode(x.tolist()) for x in found], pa.string())]
 
-def round_trip(docs: DataFrame, path: str) -> DataFrame:
-    """Add ``token_ids`` and ``decoded`` to documents with a ``text``."""
-    return docs.withColumn("token_ids", token_ids(F.col("text"), path)).withColumn("decoded", decoded_text(F.col("token_ids"), path))
+    return with_columns(docs, work, f"`{ids}` array<int>, `{decoded}` string")

@@ -15,9 +15,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargegrid.llm.slices import with_columns
+
 BUCKET_BITS = 16
 TRAINING_TEXTS = 2_000  # a language, at about this number
 UNKNOWN = "und"
@@ -106,8 +108,8 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                grams, times = trigrams(text)
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                grams, times = trigrams(text.as_py())
                 sums.setdefault(lang, np.zeros(1 << BUCKET_BITS, np.int64))[grams] += times
         for lang, total in sums.items():
             places = np.flatnonzero(total)
@@ -122,10 +124,10 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> LanguageModel:
     return LanguageModel(names, counts)
 
 
-def language(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang`` and ``score`` for each whole text."""
-    def run(texts: pa.Array) -> pa.Array:
-        found = [model.predict(t) for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], ["lang", "score"])
+def with_language(docs: DataFrame, model: LanguageModel, lang: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add the main language of each whole ``text`` and its proportion; all rows and columns stay."""
+    def work(rows: pa.RecordBatch) -> list[pa.Array]:
+        found = [model.predict(t.as_py()) for t in rows.column("text")]
+        return [pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]
 
-    return F.arrow_udf(run, "lang string, score double")(text.cast("string"))
+    return with_columns(docs, work, f"`{lang}` string, `{score}` double")

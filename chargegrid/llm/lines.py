@@ -106,8 +106,8 @@ def repeated_chunks(docs: DataFrame, folder: str, key: str = "doc_id") -> DataFr
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
-    for text, cuts in zip(texts, spans.to_pylist(), strict=True):
-        text = text.as_py()
+    for text, cuts in zip(texts, spans, strict=True):
+        text, cuts = text.as_py(), cuts.as_py()
         if cuts and text is not None:
             lines = text.split("\n")
             gone = {i for c in cuts for i in range(c["first_line"], c["first_line"] + c["n_lines"])}
@@ -126,6 +126,7 @@ def dedup_lines(docs: DataFrame, folder: str, key: str = "doc_id", removed: str
     """
     spans = staged(repeated_chunks(docs, folder, key).distinct().groupBy(F.col(key).alias(f"{removed}_key"))
                    .agg(F.collect_list(F.struct("first_line", "n_lines")).alias(f"{removed}_spans"), F.sum("n_lines").alias(removed)), folder, "spans")
-    cut = F.arrow_udf(_cut, "string")(docs["text"].cast("string"), F.col(f"{removed}_spans"))
+    repeats = F.col(f"{removed}_spans").isNotNull()  # only these texts go to Python
+    cut = F.when(repeats, F.arrow_udf(_cut, "string")(F.when(repeats, docs["text"].cast("string")), F.col(f"{removed}_spans"))).otherwise(docs["text"])
     return (docs.join(spans, docs[key] == spans[f"{removed}_key"], "left")
             .select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce(removed, F.lit(0)).alias(removed)))

@@ -82,8 +82,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = language.train(docs.where(~F.col("held_out")).select(F.col("doc_id").alias("key"), "text", "lang"))
-    return (docs.select("doc_id", "held_out", language.language(F.col("text"), model).alias("found"))
-            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+    return language.with_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

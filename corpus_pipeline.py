@@ -24,9 +24,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language.train(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
     if not model.languages:
         return docs
-    found = free_name(docs, "found")
-    return (docs.withColumn(found, language.language(F.col("text"), model)["lang"]).where(F.col(found) != language.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", found)).drop(found))
+    found, score = free_name(docs, "found"), free_name(docs, "score")
+    return (language.with_language(docs, model, found, score).where(F.col(found) != language.UNKNOWN)
+            .withColumn("lang", F.coalesce("lang", found)).select(*docs.columns))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
