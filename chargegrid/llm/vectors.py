@@ -83,9 +83,9 @@ def _in_cells(nodes: DataFrame, folder: str, reach: float) -> DataFrame:
     kind = [F.col("label"), F.size("embedding").alias("length")]
     sizes = nodes.groupBy(*kind).count()
     least = max(CELL_ROWS, nodes.count() // MAX_PIVOTS)
-    large = staged(sizes.where(F.col("count") > least).withColumn("part", F.lit(float(least)) / F.col("count")), folder, "large")
+    large = staged(sizes.where(F.col("count") > least), folder, "large")
     chosen = (nodes.withColumn("length", F.size("embedding")).join(large, ["label", "length"])
-              .where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.col("part") * (1 << 30))
+              .where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (1 << 30) // least)
               .select("label", "length", "embedding").toArrow())
     pivots: dict[tuple, np.ndarray] = {}
     keys = list(zip(chosen["label"].to_pylist(), chosen["length"].to_pylist(), strict=True))
