@@ -85,8 +85,15 @@ def _means(labelled: DataFrame, dim: int) -> list[list[float]]:
     return [[r[f"m{i}"] for i in range(dim)] for r in rows]
 
 
-def station_clusters(matrix: DataFrame, max_k: int = MAX_K, n_starts: int = N_STARTS, seed: int = SEED,
-                     max_refine: int = 100) -> tuple[DataFrame, list[list[float]]]:
+def assign_segments(matrix: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """(station_id, cluster_id, centre_distance): the nearest of fitted ``centers``, the lowest label on ties."""
+    nearest = F.element_at(F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers]), _nearest_label(centers) + 1)
+    apart = F.aggregate(F.arrays_zip(F.col("features").alias("a"), nearest.alias("b")), F.lit(0.0),
+                        lambda acc, p: acc + (p["a"] - p["b"]) * (p["a"] - p["b"]))
+    return matrix.select("station_id", _nearest_label(centers).alias("cluster_id"), F.sqrt(apart).alias("centre_distance"))
+
+
+def station_clusters(matrix: DataFrame, max_k: int = MAX_K, n_starts: int = N_STARTS, seed: int = SEED) -> tuple[DataFrame, list[list[float]]]:
     """((station_id, cluster_id), centers): k-means labels numbered by each cluster's lowest station_id."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -109,7 +116,7 @@ def station_clusters(matrix: DataFrame, max_k: int = MAX_K, n_starts: int = N_ST
         labelled = best[1].transform(vec).select("station_id", "features", F.col("prediction").alias("label"))
         vec.unpersist()
         # Lloyd steps until stable: each station ends nearest the mean of its own cluster.
-        for _ in range(max_refine):
+        while True:
             labelled = labelled.checkpoint()
             centers = _means(labelled, dim)
             relabel = labelled.withColumn("_new", _nearest_label(centers))

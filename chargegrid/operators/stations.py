@@ -491,6 +491,9 @@ FROM l LEFT JOIN m ON l.cluster_id = m.cluster_id GROUP BY l.cluster_id
 """
 
 
+AUDIT_PARTS = 16
+
+
 def session_billing_audit(sessions: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and calendar month: sessions, mispriced and clamped counts, billed and rated totals.
 
@@ -500,9 +503,13 @@ def session_billing_audit(sessions: DataFrame, stations: DataFrame) -> DataFrame
     A session without a start time falls in a null month.
     """
     price, fee, _label = tariff_columns(F.col("usage_cost"))
-    attrs = stations.select("station_id", "charger_type", price.alias("_p"), fee.alias("_f"))
+    # The busiest station's sessions are spread over AUDIT_PARTS tasks; the small station table is repeated for each.
+    attrs = stations.select("station_id", "charger_type", price.alias("_p"), fee.alias("_f"),
+                            F.explode(F.sequence(F.lit(0), F.lit(AUDIT_PARTS - 1))).alias("_part"))
     s = distinct_sessions(sessions.select("session_id", "station_id", "energy_consumed_kwh", "duration_min", "cost",
-                                          "session_date")).join(attrs, "station_id", "left")
+                                          "session_date")) \
+        .withColumn("_part", F.pmod(F.xxhash64("session_id"), F.lit(AUDIT_PARTS)).cast("int")) \
+        .join(attrs, ["station_id", "_part"], "left")
     rated = round_half_up(F.col("energy_consumed_kwh").cast("decimal(20,4)") * F.col("_p").cast("decimal(20,10)")
                           + F.col("_f").cast("decimal(20,10)"))
     e, d = F.col("energy_consumed_kwh"), F.col("duration_min")

@@ -12,7 +12,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargegrid.operators import forecast as fc
 from chargegrid.operators import timeseries as ts
@@ -22,7 +21,7 @@ from chargegrid.sources import store, tables
 
 def store_root(spark: SparkSession, data_dir: str) -> str:
     """Where reports and models of the tables under ``data_dir`` are kept."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), "store", key)
 
 
@@ -72,17 +71,18 @@ def forecast_recursive(spark: SparkSession, data_dir: str, n_trees: int = fc.N_T
     return fc.fit_and_forecast(_features(spark, data_dir), n_trees)
 
 
+METRICS_SCHEMA = "station_id long, target string, mae double, rmse double, n_train long, n_holdout long"
+
+
 def run_forecast_training(spark: SparkSession, sessions: DataFrame, root: str, n_trees: int = fc.N_TREES) -> DataFrame:
     """Fit, store models, score the holdout, store the metrics report; returns the metrics."""
     feats = ts.forecast_features(sessions)
     run_id = store.utc_run_id()
     store.save_forecast_models(fc.fit_models(feats, n_trees), root, run_id)
-    models = store.load_forecast_models(spark, root)
+    models = store.load_forecast_models(spark, root, fc.MODEL_SCHEMA)
     metrics = fc.forecast_metrics(fc.predict_holdout(feats, models), feats.select("station_id", "is_holdout"))
     store.save_report(metrics, root, "forecast_metrics", run_id)
-    return store.load_report(spark, root, "forecast_metrics", run_id=run_id).select(
-        F.col("station_id").cast("long"), "target", F.col("mae").cast("double"), F.col("rmse").cast("double"),
-        F.col("n_train").cast("long"), F.col("n_holdout").cast("long"))
+    return store.load_report(spark, root, "forecast_metrics", METRICS_SCHEMA, run_id).drop("run_id")
 
 
 def forecast_training(spark: SparkSession, data_dir: str, n_trees: int = fc.N_TREES) -> DataFrame:
@@ -94,7 +94,7 @@ WEEKLY_SCHEMA = "weekday int, day_name string, sessions long, energy double"
 
 def run_forecast_publish(spark: SparkSession, sessions: DataFrame, root: str) -> DataFrame:
     """Forecast 7 days from the latest stored models, store weekly totals and the peak."""
-    models = store.load_forecast_models(spark, root)
+    models = store.load_forecast_models(spark, root, fc.MODEL_SCHEMA)
     if models is None:
         models = spark.createDataFrame([], fc.MODEL_SCHEMA)
     daily = ts.station_daily(sessions)
@@ -102,8 +102,7 @@ def run_forecast_publish(spark: SparkSession, sessions: DataFrame, root: str) ->
     dense = ts.daily_gap_fill(daily.join(eligible.select("station_id"), "station_id", "left_semi"))
     weekly = fc.weekly_forecast(fc.forecast_recursive(dense, models))
     run_id = store.save_report(weekly, root, "weekly_forecast")
-    saved = store.load_report(spark, root, "weekly_forecast", run_id=run_id).select(
-        F.col("weekday").cast("int"), "day_name", F.col("sessions").cast("long"), F.col("energy").cast("double"))
+    saved = store.load_report(spark, root, "weekly_forecast", WEEKLY_SCHEMA, run_id).drop("run_id")
     store.save_report(fc.forecast_peak(saved), root, "forecast_peak", run_id)
     return saved
 
@@ -111,7 +110,7 @@ def run_forecast_publish(spark: SparkSession, sessions: DataFrame, root: str) ->
 def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish from the stored models of these tables, training them first if none are stored."""
     root = store_root(spark, data_dir)
-    if store.load_forecast_models(spark, root) is None:
+    if store.load_forecast_models(spark, root, fc.MODEL_SCHEMA) is None:
         forecast_training(spark, data_dir)
     return run_forecast_publish(spark, tables.session_scan(spark, data_dir), root)
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chargegrid.operators import kpis
 from chargegrid.operators import recommend as rec
 from chargegrid.operators import stations as st_ops
+from chargegrid.session import run_dir
 from chargegrid.sources import tables
+from chargegrid.sources.snapshots import read_snapshot, write_snapshot
 
 
 def _stations(spark, data_dir):
@@ -216,9 +218,15 @@ def best_station(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) ->
     return rec.best_station(_requests(spark, data_dir), _stations(spark, data_dir), _legs(spark, data_dir), k)
 
 
+def run_candidate_conform(spark: SparkSession, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Write conformed ``candidates`` and the requests ``rejected`` for having none, with the reason."""
+    rows, rejected = rec.candidate_conform(requests)
+    write_snapshot(rejected, out_dir, "rejected")
+    return read_snapshot(spark, write_snapshot(rows, out_dir, "candidates"))
+
+
 def candidate_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _rejected = rec.candidate_conform(_requests(spark, data_dir))
-    return rows
+    return run_candidate_conform(spark, _requests(spark, data_dir), run_dir(spark, "candidate_conform"))
 
 
 def nearby_alternatives(spark: SparkSession, data_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:

@@ -42,9 +42,9 @@ def model_store(spark: SparkSession, data_dir: str, n_trees: int = fc.N_TREES) -
     sessions = tables.session_scan(spark, data_dir)
     root = store_root(spark, data_dir)
     feats = ts.forecast_features(sessions)
-    if store.load_forecast_models(spark, root) is None:
+    if store.load_forecast_models(spark, root, fc.MODEL_SCHEMA) is None:
         store.save_forecast_models(fc.fit_models(feats, n_trees), root)
-    models = store.load_forecast_models(spark, root)
+    models = store.load_forecast_models(spark, root, fc.MODEL_SCHEMA)
     scored = fc.predict_holdout(feats, models).groupBy("station_id", "target").agg(
         F.count(F.lit(1)).alias("n_scored"))
     return models.select("station_id", "target", "features", "n_trees", F.size("value").alias("n_nodes")) \

@@ -26,6 +26,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid import schemas
@@ -98,7 +99,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Se
             q = q.join(prior_q.where(F.col("batch_id") < batch_id).select("session_id"), "session_id", "left_anti")
         _overwrite_partitions(q.withColumn("batch_id", F.lit(batch_id)), store.quarantine, ["batch_id"])
     fresh.unpersist()
-    return spark.read.parquet(store.sessions).where(F.col("batch_id") == batch_id)
+    # With a declared schema a store that holds nothing yet reads as empty.
+    return spark.read.schema(T.StructType([*accepted.schema.fields, T.StructField("batch_id", T.LongType())])) \
+        .parquet(store.sessions).where(F.col("batch_id") == batch_id)
 
 
 def _touched_days(new_rows: DataFrame) -> list:

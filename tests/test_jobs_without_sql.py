@@ -115,7 +115,7 @@ def test_model_store_round_trip(spark, fitted):
     root = spark.conf.get("spark.checkpoint.dir") + "/model-store-test"
     run = store.save_forecast_models(models, root)
     assert run
-    loaded = store.load_forecast_models(spark, root)
+    loaded = store.load_forecast_models(spark, root, fc.MODEL_SCHEMA)
     a = {(r.station_id, r.target, r.session_day): r.predicted for r in fc.predict_holdout(feats, models).collect()}
     b = {(r.station_id, r.target, r.session_day): r.predicted for r in fc.predict_holdout(feats, loaded).collect()}
     assert a == b and len(a) > 0
