@@ -128,6 +128,6 @@ def dedup_lines(docs: DataFrame, folder: str, key: str = "doc_id", removed: str
                    .agg(F.collect_list(F.struct("first_line", "n_lines")).alias(f"{removed}_spans"), F.sum("n_lines").alias(removed)), folder, "spans")
     repeats = F.col(f"{removed}_spans").isNotNull()  # only these texts go to Python
     cut = F.when(repeats, F.arrow_udf(_cut, "string")(F.when(repeats, docs["text"].cast("string")), F.col(f"{removed}_spans"))).otherwise(docs["text"])
-    # A merge join at every size: documents move once, whether few or many of them hold repeats.
-    return (docs.join(spans.hint("merge"), docs[key] == spans[f"{removed}_key"], "left")
+    # A shuffled hash join at every size: documents move once and are never sorted, whether few or many hold repeats.
+    return (docs.join(spans.hint("shuffle_hash"), docs[key] == spans[f"{removed}_key"], "left")
             .select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce(removed, F.lit(0)).alias(removed)))
