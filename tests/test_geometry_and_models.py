@@ -10,7 +10,7 @@ from chargegrid import oracle, schemas
 from chargegrid.functions.geo import point_in_polygon, point_in_rings_py
 from chargegrid.operators import geo, segments
 from chargegrid.operators.forest import fit_forest, forest_from_row, forest_to_row
-from chargegrid.operators.nearest import nearest_stations
+from chargegrid.operators.nearest import candidate_stations, nearest_stations
 from chargegrid.plans import geography
 
 RING_TYPE = "array<array<struct<lon:double,lat:double>>>"
@@ -123,15 +123,22 @@ def test_station_scan_declared_schema(spark, odd_dir):
     assert jobs.session_scan(spark, odd_dir).schema == schemas.SESSIONS
 
 
-def test_crowded_cells_are_refined_without_changing_the_answer(spark):
-    from chargegrid.operators import nearest as nn
+def test_measured_stations_per_request_stay_level_as_stations_grow_denser(spark):
     rng = np.random.default_rng(11)
-    # Made-up dense spot: 60 stations within a few hundred metres, plus a few elsewhere.
-    rows = [(i, float(37.0 + rng.uniform(0, 0.004)), float(-122.0 + rng.uniform(0, 0.004))) for i in range(60)]
-    rows += [(100 + i, float(37.5 + i * 0.1), -122.2) for i in range(5)]
-    st = spark.createDataFrame(rows, "station_id long, latitude double, longitude double")
-    assert nn.choose_cell_deg(st, max_per_cell=16) < nn.DEFAULT_CELL_DEG
-    rq = spark.createDataFrame([(1, 37.002, -121.999), (2, 37.6, -122.2)], "request_id long, lat double, lon double")
-    coarse = sorted(tuple(r) for r in nn.nearest_stations(rq, st, k=10, cell_deg=nn.DEFAULT_CELL_DEG).collect())
-    fine = sorted(tuple(r) for r in nn.nearest_stations(rq, st, k=10, cell_deg=nn.choose_cell_deg(st, max_per_cell=16)).collect())
-    assert [r[:3] for r in coarse] == [r[:3] for r in fine]
+    # Made-up city: the same small area with 400 and with 4,000 stations.
+    rows = [(i, float(37.0 + rng.normal(0, 0.02)), float(-122.0 + rng.normal(0, 0.02))) for i in range(4000)]
+    city = spark.createDataFrame(rows, "station_id long, latitude double, longitude double")
+    asked = spark.createDataFrame([(i, float(37.0 + rng.normal(0, 0.02)), float(-122.0 + rng.normal(0, 0.02))) for i in range(60)],
+                                  "request_id long, lat double, lon double")
+    sparse, dense = (candidate_stations(asked, s, 10).count() / 60 for s in (city.where("station_id < 400"), city))
+    assert dense < 2 * sparse and dense < 400
+
+
+def test_nearest_with_stations_at_one_point_and_without_stations(spark):
+    # Made-up positions: more stations at one point than a cell should hold.
+    st = spark.createDataFrame([(i, 37.0, -122.0) for i in range(100)] + [(200, 37.001, -122.0)],
+                               "station_id long, latitude double, longitude double")
+    rq = spark.createDataFrame([(1, 37.0, -122.0), (2, None, -122.0)], "request_id long, lat double, lon double")
+    assert [tuple(r)[:3] for r in nearest_stations(rq, st, k=3).orderBy("rank").collect()] == [(1, 0, 1), (1, 1, 2), (1, 2, 3)]
+    assert nearest_stations(rq, st, k=500).count() == 101
+    assert nearest_stations(rq, st.limit(0), k=3).count() == 0
