@@ -3,8 +3,9 @@
 A text is cut into chunks of lines at places that depend only on the lines
 around them: a rolling hash over neighbouring lines is compared with the hashes
 beside it, and a chunk starts where it is smallest. A passage is therefore cut
-alike wherever it stands, and every chunk has two lines or more. Of equal chunks
-the first in the corpus stays.
+alike wherever it stands, and every chunk has two lines or more. A line of over
+50 words is a passage by itself and counts as a chunk of its own as well. Of
+equal chunks the first in the corpus stays.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from chargegrid.llm.staging import staged
 
 MARK_BITS = 26
+LONG_LINE = 50  # words
 
 
 def chunk_starts(lines: list[bytes]) -> list[int]:
@@ -37,6 +39,9 @@ def _chunks(text: str | None) -> Iterator[tuple[int, int, bytes]]:
         starts = chunk_starts(lines)
         for a, b in zip(starts, starts[1:], strict=False):
             yield a, b - a, b"\n".join(lines[a:b])
+    for i, line in enumerate(lines):
+        if len(line) > 2 * LONG_LINE and len(line.split(None, LONG_LINE)) > LONG_LINE:
+            yield i, 1, line
 
 
 def _marks(digests: DataFrame) -> np.ndarray:
@@ -104,14 +109,12 @@ def repeated_chunks(docs: DataFrame, folder: str, key: str = "doc_id") -> DataFr
     return found.join(first, "digest").where(F.struct("id", "first_line") != F.col("first")).select(F.col("id").alias(key), "first_line", "n_lines")
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     out = []
-    for text, cuts in zip(texts, spans, strict=True):
-        text, cuts = text.as_py(), cuts.as_py()
-        if cuts and text is not None:
-            lines = text.split("\n")
-            gone = {i for c in cuts for i in range(c["first_line"], c["first_line"] + c["n_lines"])}
-            text = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    for text, gone in zip(texts, repeats, strict=True):
+        text, gone = text.as_py(), set(gone.as_py() or ())
+        if gone and text is not None:
+            text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
         out.append(text)
     return pa.array(out, pa.string())
 
@@ -120,14 +123,16 @@ def dedup_lines(docs: DataFrame, folder: str, key: str = "doc_id", removed: str
     """Cut passages of whole lines that repeat an earlier one out of ``text``.
 
     Keeps every row and column and adds ``removed``, the number of lines cut. A
-    text that repeats others from end to end becomes empty. Texts of one line
-    and null texts stay as they are. Rows that share a key count as one
-    document: exact copies of a row stay whole.
+    text that repeats others from end to end becomes empty. Null texts and
+    single lines of up to 50 words stay as they are. Rows that share a key count
+    as one document: exact copies of a row stay whole.
     """
-    spans = staged(repeated_chunks(docs, folder, key).distinct().groupBy(F.col(key).alias(f"{removed}_key"))
-                   .agg(F.collect_list(F.struct("first_line", "n_lines")).alias(f"{removed}_spans"), F.sum("n_lines").alias(removed)), folder, "spans")
-    repeats = F.col(f"{removed}_spans").isNotNull()  # only these texts go to Python
-    cut = F.when(repeats, F.arrow_udf(_cut, "string")(F.when(repeats, docs["text"].cast("string")), F.col(f"{removed}_spans"))).otherwise(docs["text"])
+    line = F.explode(F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1))
+    repeats = staged(repeated_chunks(docs, folder, key).select(F.col(key).alias(f"{removed}_key"), line.alias("line"))
+                     .groupBy(f"{removed}_key").agg(F.collect_set("line").alias(f"{removed}_at")), folder, "repeats")
+    at = F.col(f"{removed}_at")  # only texts that have it go to Python
+    cut = F.when(at.isNotNull(), F.arrow_udf(_cut, "string")(F.when(at.isNotNull(), docs["text"].cast("string")), at)).otherwise(docs["text"])
     # A shuffled hash join at every size: documents move once and are never sorted, whether few or many hold repeats.
-    return (docs.join(spans.hint("shuffle_hash"), docs[key] == spans[f"{removed}_key"], "left")
-            .select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce(removed, F.lit(0)).alias(removed)))
+    return (docs.join(repeats.hint("shuffle_hash"), docs[key] == repeats[f"{removed}_key"], "left")
+            .select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns],
+                    F.when(at.isNotNull(), F.size(at)).otherwise(0).cast("long").alias(removed)))

@@ -209,6 +209,14 @@ def test_repeated_passage_goes_and_the_rest_stays(documents, folder):
     assert lines.dedup_lines(documents([]), f"{folder}/none").count() == 0
 
 
+def test_a_repeated_line_goes_only_if_it_is_long(spark, documents, folder):
+    # Made-up words: 51 make a passage, 50 do not.
+    long, short = (" ".join(f"w{i}" for i in range(n)) for n in (51, 50))
+    rows = [(1, f"one\n{long}\ntwo\n{short}"), (2, f"{short}\nthree\n{long}"), (3, long), (4, short)]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in lines.dedup_lines(documents(rows), folder).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"{short}\nthree", 1), 3: ("", 1), 4: (short, 0)}
+
+
 # --- pipeline --------------------------------------------------------------------------------------------------------
 
 def test_stages_with_odd_rows_and_clashing_columns(spark, documents):
