@@ -239,3 +239,8 @@ def session_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return st_ops.station_duplicates(_stations(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where drivers cannot reach any station on their charge."""
+    return rec.coverage_gaps(_requests(spark, data_dir), _stations(spark, data_dir))
