@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.operators import forecast as fc
 from chargegrid.operators import timeseries as ts
-from chargegrid.session import shared_root
+from chargegrid.session import run_dir, shared_root
 from chargegrid.sources import store, tables
+from chargegrid.sources.snapshots import read_snapshot, write_snapshot
 
 
 def store_root(spark: SparkSession, data_dir: str) -> str:
@@ -119,3 +120,18 @@ def forecast_baseline_comparison(spark: SparkSession, data_dir: str, n_trees: in
     """Forest holdout error per station and target next to the same-day-last-week baseline."""
     feats = _features(spark, data_dir)
     return fc.baseline_comparison(fc.forecast_fit(feats, n_trees), fc.seasonal_naive_holdout(feats))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, n_trees: int = fc.N_TREES) -> DataFrame:
+    """Forecast the week after each station's training days, compare it with what happened and store the errors."""
+    feats = _features(spark, data_dir)
+    compared = fc.with_actuals(fc.fit_and_forecast(feats, n_trees, after_training=True), feats)
+    saved = read_snapshot(spark, write_snapshot(compared, run_dir(spark, "forecast_backtest"), "compared"))
+    store.save_report(fc.errors_by_step(saved), store_root(spark, data_dir), "forecast_backtest")
+    return saved
+
+
+def demand_outlook(spark: SparkSession, data_dir: str, n_trees: int = fc.N_TREES) -> DataFrame:
+    """In which cities charging demand will rise over the next 7 days."""
+    feats = _features(spark, data_dir)
+    return fc.demand_outlook(feats, fc.fit_and_forecast(feats, n_trees), tables.station_scan(spark, data_dir))
