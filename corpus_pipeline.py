@@ -41,7 +41,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep one document, that with the smallest id, of each group of near-duplicates."""
     folder = run_dir(spark, "corpus_near_duplicates")
     groups = simhash.near_duplicates(docs.select("doc_id", "text"), folder)
-    return docs.join(staged(groups.where("doc_id <> component_id").select("doc_id"), folder, "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = staged(groups.where("doc_id <> component_id").select("doc_id"), folder, "dropped")
+    # A shuffled hash join at every size: documents move once and are never sorted.
+    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
