@@ -8,13 +8,12 @@ there, because new rows are anti-joined against the target on their key.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargegrid import schemas
 from chargegrid.session import shared_root
-from chargegrid.sources.snapshots import read_snapshot, write_snapshot
+from chargegrid.sources.snapshots import read_if_written, read_snapshot, write_snapshot
 from chargegrid.sources.tables import conform
 
 # Raw column aliases accepted for station files (case-blind).
@@ -79,13 +78,6 @@ FROM d WHERE station_id IN (SELECT station_id FROM ok)
 """
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def session_ingest(spark: SparkSession, raw: DataFrame, stations: DataFrame, table_path: str,
                    quarantine_path: str) -> DataFrame:
     """Append each new distinct session_id of a known station to the table; quarantine the rest.
@@ -98,10 +90,10 @@ def session_ingest(spark: SparkSession, raw: DataFrame, stations: DataFrame, tab
     known = stations.select("station_id").distinct()
     accepted = batch.join(known, "station_id", "left_semi").select(*schemas.SESSIONS.fieldNames())
     rejected = batch.join(known, "station_id", "left_anti").withColumn("reason", F.lit("unknown_station"))
-    existing = _read_or_none(spark, table_path)
+    existing = read_if_written(spark, table_path)
     if existing is not None:
         accepted = accepted.join(existing.select("session_id"), "session_id", "left_anti")
-    seen = _read_or_none(spark, quarantine_path)
+    seen = read_if_written(spark, quarantine_path)
     if seen is not None:
         rejected = rejected.join(seen.select("session_id"), "session_id", "left_anti")
     # Both new sets are computed before either write, so appends never read what they write.
@@ -128,7 +120,7 @@ def table_load(spark: SparkSession, batch: DataFrame, target_path: str, mode: st
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}, got {mode!r}")
     shared_root(spark)
-    existing = _read_or_none(spark, target_path)
+    existing = read_if_written(spark, target_path)
     if mode == "create" and existing is not None:
         raise FileExistsError(f"table already exists: {target_path}")
     top = 0 if (mode == "create" or existing is None) else (existing.agg(F.max("session_id")).first()[0] or 0)

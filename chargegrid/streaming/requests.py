@@ -3,16 +3,15 @@
 Requests are read as a stream with the declared schema. Each micro-batch
 is validated, recommended against the static station and road-leg tables
 with the batch recommender, and written to partitions named by batch id,
-so a replayed batch overwrites its own output. A request already answered
-or rejected by an earlier batch is skipped, so redelivered requests are
-written once.
+so a replayed batch overwrites its own output. Spark's streaming state
+remembers which request ids have come in, so a redelivered request is
+dropped without looking at past results.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,13 +20,6 @@ from chargegrid import schemas
 from chargegrid.operators import recommend as rec
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _overwrite_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
@@ -38,22 +30,17 @@ def start_request_stream(spark: SparkSession, source: str, stations: DataFrame,
     recs_path, rej_path = os.path.join(root, "recommendations"), os.path.join(root, "rejected")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.dropDuplicates(["request_id"])
-        for path in (recs_path, rej_path):
-            prior = _read(spark, path)
-            if prior is not None:
-                b = b.join(prior.where(F.col("batch_id") < batch_id).select("request_id"), "request_id", "left_anti")
-        b = b.persist()
-        rejected = rec.request_validate(b).where(~F.col("is_valid")).select("request_id", "reject_reason")
+        batch = batch.persist()
+        rejected = rec.request_validate(batch).where(~F.col("is_valid")).select("request_id", "reject_reason")
         _overwrite_batch(rejected.withColumn("batch_id", F.lit(batch_id)), rej_path)
-        _overwrite_batch(rec.recommend_station(b, stations, road_legs, k).withColumn("batch_id", F.lit(batch_id)),
+        _overwrite_batch(rec.recommend_station(batch, stations, road_legs, k).withColumn("batch_id", F.lit(batch_id)),
                          recs_path)
-        b.unpersist()
+        batch.unpersist()
 
     reader = spark.readStream.schema(schemas.REQUESTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(source).writeStream.foreachBatch(handle) \
+    writer = reader.parquet(source).dropDuplicates(["request_id"]).writeStream.foreachBatch(handle) \
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -10,10 +10,11 @@ replaying a batch after a failure rewrites exactly what it wrote before:
 * a session_id counts once: copies always share their session_date, so the
   duplicate check only reads the store partitions of the batch's own days
   (partition pruning), never the whole store;
-* derived tables (daily counts, 7-day windows, station totals) are
-  recomputed for the keys the batch touched, from the store, and overwrite
-  just those partitions, which also makes them replay-safe and lets late
-  sessions update the day they belong to.
+* daily counts and 7-day windows are recomputed from the store for the days
+  the batch touched and overwrite just those partitions, so late sessions
+  update the day they belong to;
+* station totals are the totals of the batch before plus this batch's own
+  sums, so their cost does not grow with the sessions already stored.
 
 Progress is recorded in the query's checkpoint folder, so a restarted query
 resumes after the last committed batch.
@@ -23,16 +24,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chargegrid import schemas
-from chargegrid.functions.money import exact, round_half_up
+from chargegrid.functions.money import EXACT, exact, round_half_up
+from chargegrid.sources.snapshots import read_if_written
 
-TOTAL_BUCKETS = 64
+STATION_SLOTS = 3  # station tables kept: a replayed batch still finds the one before it
 
 
 def session_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,13 +43,6 @@ def session_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
@@ -61,44 +55,39 @@ class SessionStore:
         self.sessions = os.path.join(root, "charging_sessions")
         self.quarantine = os.path.join(root, "quarantine")
         self.daily = os.path.join(root, "station_daily")
-        self.day_totals = os.path.join(root, "station_day_totals")
-        self.totals = os.path.join(root, "station_totals")
+        self.stations = os.path.join(root, "stations")
         self.windows = os.path.join(root, "trailing_week")
         self.checkpoint = os.path.join(root, "_checkpoint")
 
 
-def _new_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str) -> DataFrame:
-    """Distinct sessions of this batch whose id no earlier batch stored (on the batch's own days)."""
-    b = batch.dropDuplicates(["session_id"]).withColumn("session_day", F.to_date("session_date"))
-    prior = _read(spark, store_path)
+def _unseen(spark: SparkSession, rows: DataFrame, days: list, batch_id: int, path: str) -> DataFrame:
+    """``rows`` whose session_id no earlier batch stored under ``path``; reads only the partitions of ``days``."""
+    prior = read_if_written(spark, path)
     if prior is None:
-        return b
-    days = [r[0] for r in b.select("session_day").distinct().collect()]
-    known_days = [d for d in days if d is not None]
-    cond = F.col("session_day").isin(known_days) if known_days else F.lit(False)
-    if None in days:
-        cond = cond | F.col("session_day").isNull()
-    seen = prior.where(cond & (F.col("batch_id") < batch_id)).select("session_id")
-    return b.join(seen, "session_id", "left_anti")
+        return rows
+    seen = prior.where(_on_days(days) & (F.col("batch_id") < batch_id)).select("session_id")
+    return rows.join(seen, "session_id", "left_anti")
+
+
+def _on_days(days: list) -> Column:
+    known = F.col("session_day").isin([d for d in days if d is not None])
+    return known | F.col("session_day").isNull() if None in days else known
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: SessionStore,
                  stations: DataFrame | None = None) -> DataFrame:
     """Store this batch's new sessions (and quarantine unknown stations); return the new accepted rows."""
-    fresh = _new_sessions(spark, batch, batch_id, store.sessions).persist()
-    accepted, rejected = fresh, None
+    distinct = batch.dropDuplicates(["session_id"]).withColumn("session_day", F.to_date("session_date")).persist()
+    days = _touched_days(distinct)
+    accepted = _unseen(spark, distinct, days, batch_id, store.sessions)
     if stations is not None:
         known = stations.select("station_id").distinct()
-        accepted = fresh.join(known, "station_id", "left_semi")
-        rejected = fresh.join(known, "station_id", "left_anti")
+        accepted = accepted.join(known, "station_id", "left_semi")
+        rejected = _unseen(spark, distinct.join(known, "station_id", "left_anti"), days, batch_id, store.quarantine)
+        _overwrite_partitions(rejected.withColumns({"reason": F.lit("unknown_station"), "batch_id": F.lit(batch_id)}),
+                              store.quarantine, ["session_day", "batch_id"])
     _overwrite_partitions(accepted.withColumn("batch_id", F.lit(batch_id)), store.sessions, ["session_day", "batch_id"])
-    if rejected is not None:
-        q = rejected.withColumn("reason", F.lit("unknown_station"))
-        prior_q = _read(spark, store.quarantine)
-        if prior_q is not None:
-            q = q.join(prior_q.where(F.col("batch_id") < batch_id).select("session_id"), "session_id", "left_anti")
-        _overwrite_partitions(q.withColumn("batch_id", F.lit(batch_id)), store.quarantine, ["batch_id"])
-    fresh.unpersist()
+    distinct.unpersist()
     # With a declared schema a store that holds nothing yet reads as empty.
     return spark.read.schema(T.StructType([*accepted.schema.fields, T.StructField("batch_id", T.LongType())])) \
         .parquet(store.sessions).where(F.col("batch_id") == batch_id)
@@ -146,33 +135,48 @@ def update_windows(spark: SparkSession, store: SessionStore, days: list, window_
     _overwrite_partitions(out, store.windows, ["window_day"])
 
 
-def update_totals(spark: SparkSession, store: SessionStore, new_rows: DataFrame) -> None:
-    """Refresh per-(station, day) exact sums for touched keys, then station totals for touched buckets."""
-    days = _touched_days(new_rows)
-    known = [d for d in days if d is not None]
-    cond = F.col("session_day").isin(known) if known else F.lit(False)
-    if None in days:
-        cond = cond | F.col("session_day").isNull()
-    rows = spark.read.parquet(store.sessions).where(cond)
-    per_day = rows.groupBy("station_id", F.coalesce(F.col("session_day").cast("string"), F.lit("none")).alias("day_key")) \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(exact("energy_consumed_kwh")).alias("e"), F.sum(exact("cost")).alias("r"))
-    _overwrite_partitions(per_day, store.day_totals, ["day_key"])
-    buckets = [r[0] for r in new_rows.select(F.pmod(F.xxhash64("station_id"), F.lit(TOTAL_BUCKETS)).alias("b"))
-               .distinct().collect()]
-    all_days = spark.read.parquet(store.day_totals)
-    totals = all_days.withColumn("bucket", F.pmod(F.xxhash64("station_id"), F.lit(TOTAL_BUCKETS))) \
-        .where(F.col("bucket").isin(buckets)).groupBy("bucket", "station_id").agg(
-            F.sum("n").alias("session_count"), F.sum("e").alias("_e"), F.sum("r").alias("_r"))
-    totals = totals.select("bucket", "station_id", F.col("session_count").cast("long"),
-                           F.coalesce(round_half_up(F.col("_e")), F.lit(0.0)).alias("total_energy"),
-                           F.coalesce(round_half_up(F.col("_r")), F.lit(0.0)).alias("total_revenue"))
-    _overwrite_partitions(totals, store.totals, ["bucket"])
+def _newest_stations(spark: SparkSession, store: SessionStore, before: int | None = None) -> DataFrame | None:
+    """The station table that the latest batch (before batch ``before``) wrote."""
+    written = read_if_written(spark, store.stations)
+    if written is None:
+        return None
+    if before is not None:
+        written = written.where(F.col("batch_id") < before)
+    return written.where(F.col("batch_id") == F.lit(written.agg(F.max("batch_id")).first()[0]))
+
+
+def update_totals(spark: SparkSession, store: SessionStore, new_rows: DataFrame, batch_id: int, stations: DataFrame) -> None:
+    """Write the station table with this batch's sessions added to the totals of the batch before.
+
+    ``streamed`` keeps the exact sums from which the next batch goes on. The
+    work depends on the batch and on the number of stations, not on history.
+    """
+    sums = new_rows.groupBy("station_id").agg(F.struct(
+        F.count(F.lit(1)).alias("sessions"), F.sum(exact("energy_consumed_kwh")).alias("energy"),
+        F.sum(exact("cost")).alias("revenue")).alias("streamed"))
+    previous = _newest_stations(spark, store, batch_id)
+    if previous is not None:
+        sums = sums.unionByName(previous.select("station_id", "streamed").distinct())
+    totals = sums.groupBy("station_id").agg(F.struct(
+        F.sum("streamed.sessions").alias("sessions"), F.sum("streamed.energy").cast(EXACT).alias("energy"),
+        F.sum("streamed.revenue").cast(EXACT).alias("revenue")).alias("streamed"))
+    merged = stations.drop("session_count", "total_energy", "total_revenue").join(totals, "station_id", "left").withColumns({
+        "session_count": F.coalesce("streamed.sessions", F.lit(0)).cast("long"),
+        "total_energy": F.coalesce(round_half_up(F.col("streamed.energy")), F.lit(0.0)),
+        "total_revenue": F.coalesce(round_half_up(F.col("streamed.revenue")), F.lit(0.0)),
+        "batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % STATION_SLOTS)})
+    _overwrite_partitions(merged, store.stations, ["slot"])
 
 
 def start_session_pipeline(spark: SparkSession, source: str, root: str, stations: DataFrame | None = None,
                            daily: bool = False, windows: bool = False, totals: bool = False,
                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming ingest; optional derived tables are refreshed after each batch."""
+    """Start the streaming ingest; optional derived tables are refreshed after each batch.
+
+    ``totals`` keeps a station table with merged totals and needs ``stations``.
+    """
+    if totals and stations is None:
+        raise ValueError("totals need the station table")
     store = SessionStore(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -183,7 +187,7 @@ def start_session_pipeline(spark: SparkSession, source: str, root: str, stations
         if windows:
             update_windows(spark, store, days)
         if totals:
-            update_totals(spark, store, new_rows)
+            update_totals(spark, store, new_rows, batch_id, stations)
         new_rows.unpersist()
 
     writer = session_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle) \
@@ -206,13 +210,6 @@ def window_table(spark: SparkSession, root: str) -> DataFrame:
         "station_id", "window_start", "window_end", "sessions", "energy")
 
 
-def totals_table(spark: SparkSession, root: str, stations: DataFrame) -> DataFrame:
-    """Every station with its streamed totals; stations without sessions get zeros."""
-    t = _read(spark, SessionStore(root).totals)
-    if t is None:
-        t = spark.createDataFrame([], "station_id long, session_count long, total_energy double, total_revenue double")
-    return stations.select("station_id").join(t.select("station_id", "session_count", "total_energy", "total_revenue"),
-                                              "station_id", "left").select(
-        "station_id", F.coalesce("session_count", F.lit(0)).cast("long").alias("session_count"),
-        F.coalesce("total_energy", F.lit(0.0)).alias("total_energy"),
-        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"))
+def station_table(spark: SparkSession, root: str) -> DataFrame:
+    """The station table with the totals of all sessions streamed so far."""
+    return _newest_stations(spark, SessionStore(root)).drop("streamed", "batch_id", "slot")

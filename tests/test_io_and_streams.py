@@ -116,7 +116,7 @@ def test_session_stream_restart_duplicates_and_late_rows(spark):
     daily = {(r.station_id, r.session_day): (r.daily_sessions, r.daily_energy) for r in ss.daily_table(spark, root).collect()}
     assert daily[(10, dt.date(2026, 3, 1))] == (2, 13.5)
     totals = {r.station_id: (r.session_count, r.total_energy, r.total_revenue)
-              for r in ss.totals_table(spark, root, st).collect()}
+              for r in ss.station_table(spark, root).collect()}
     assert totals == {10: (3, 13.5, 3.63), 11: (2, 9.5, 3.13)}
     win = {(r.station_id, r.window_start): r.sessions for r in ss.window_table(spark, root).collect()}
     assert win[(10, dt.datetime(2026, 3, 1))] == 3 and win[(10, dt.datetime(2026, 2, 23))] == 2

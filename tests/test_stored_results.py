@@ -2,10 +2,15 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from chargegrid import schemas
+from chargegrid.operators import recommend
 from chargegrid.plans import forecasting, jobs, segmentation
 from chargegrid.session import run_dir
 from chargegrid.sources import store, tables
+from chargegrid.streaming import requests as rq
 from chargegrid.streaming import sessions as ss
 
 
@@ -48,6 +53,37 @@ def test_first_stream_batch_of_unknown_stations(spark, small_dir):
     assert ss.ingest_batch(spark, later, 1, folder, everybody).count() > 0
 
 
+def test_replayed_batches_count_once(spark, small_dir):
+    stations, sessions = tables.station_scan(spark, small_dir), tables.session_scan(spark, small_dir)
+    store_ = ss.SessionStore(run_dir(spark, "tests"))
+    for batch_id, part in ((0, 0), (1, 1), (1, 1), (2, 2), (3, 0), (3, 0)):  # batches 1 and 3 are replayed; 3 repeats 0's rows
+        new = ss.ingest_batch(spark, sessions.where(f"session_id % 3 = {part}"), batch_id, store_, stations)
+        ss.update_totals(spark, store_, new, batch_id, stations)
+    names = ["station_id", "session_count", "total_energy", "total_revenue"]
+    once = stations.select("station_id").join(sessions.dropDuplicates(["session_id"]), "station_id", "left").groupBy("station_id").agg(
+        F.count("session_id"), F.coalesce(F.sum("energy_consumed_kwh"), F.lit(0.0)), F.coalesce(F.sum("cost"), F.lit(0.0)))
+    found = {r[0]: r[1:] for r in ss.station_table(spark, store_.root).select(*names).collect()}
+    expected = {r[0]: r[1:] for r in once.collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(expected[k], abs=0.006) for k in found)
+    last = ss.ingest_batch(spark, sessions.limit(0), 4, store_, stations)
+    assert last.count() == 0
+
+
+def test_request_stream_answers_each_request_once(spark, small_dir):
+    folder = run_dir(spark, "tests")
+    stations, legs = tables.station_scan(spark, small_dir), tables.road_leg_scan(spark, small_dir)
+    requests = tables.request_scan(spark, small_dir)
+    for i, arrived in enumerate((requests.where("request_id % 2 = 0"), requests)):  # the second delivery repeats the first
+        arrived.write.parquet(f"{folder}/source/{i}")
+        rq.start_request_stream(spark, f"{folder}/source/*/*.parquet", stations, legs, f"{folder}/out").awaitTermination()
+    names = ["request_id", "station_id", "method"]
+    expected = recommend.recommend_station(requests, stations, legs).select(*names).collect()
+    assert sorted(rq.recommendation_table(spark, f"{folder}/out").select(*names).collect()) == sorted(expected)
+    rejected = recommend.request_validate(requests).where("not is_valid").select("request_id", "reject_reason").collect()
+    assert rejected and sorted(rq.rejected_table(spark, f"{folder}/out").collect()) == sorted(rejected)
+
+
 def test_busy_station_is_split_in_the_billing_audit(spark, small_dir):
     plan = jobs.session_billing_audit(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "_part" in plan
