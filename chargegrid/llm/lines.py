@@ -2,15 +2,18 @@
 
 A text is cut into chunks of lines at places that depend only on the lines
 around them: a rolling hash over neighbouring lines is compared with the hashes
-beside it, and a chunk starts where it is smallest. A passage is therefore cut
-alike wherever it stands, and every chunk has two lines or more. A line of over
-50 words is a passage by itself and counts as a chunk of its own as well. Of
-equal chunks the first in the corpus stays.
+beside it, and a chunk starts where it is smallest. A long passage is therefore
+cut alike wherever it stands, and every chunk has two lines or more. Besides,
+the shortest run of lines with over 50 words from every line on, and up to every
+line, counts as a chunk of its own. These runs do not depend on the lines around
+them and together cover every line of a passage of over 50 words, however few
+lines it has. Of equal chunks the first in the corpus stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from chargegrid.llm.staging import staged
 
 MARK_BITS = 26
-LONG_LINE = 50  # words
+LONG = 50  # words
 
 
 def chunk_starts(lines: list[bytes]) -> list[int]:
@@ -33,15 +36,32 @@ def chunk_starts(lines: list[bytes]) -> list[int]:
     return [0, *low[(low >= 2) & (low <= len(lines) - 2)].tolist(), len(lines)]
 
 
+def long_runs(lines: list[bytes]) -> set[tuple[int, int]]:
+    """First line and end of the shortest runs of over ``LONG`` words from and up to every line.
+
+    Runs begin and end at lines with words, but for those that begin in the gap
+    after such a line, so many empty lines cost little.
+    """
+    before = np.cumsum([0, *(len(line.split(None, LONG)) for line in lines)])  # words, of which a line counts up to LONG + 1
+    worded = np.diff(before) > 0
+    starts = np.flatnonzero(worded | np.concatenate([[False], worded[:-1]]))
+    ends = np.searchsorted(before, before[starts] + LONG + 1)
+    stops = np.flatnonzero(worded) + 1
+    heads = np.searchsorted(before, before[stops] - LONG - 1, side="right") - 1
+    whole, full = ends <= len(lines), heads >= 0
+    return {*zip(starts[whole].tolist(), ends[whole].tolist(), strict=True), *zip(heads[full].tolist(), stops[full].tolist(), strict=True)}
+
+
 def _chunks(text: str | None) -> Iterator[tuple[int, int, bytes]]:
-    lines = (text or "").encode().split(b"\n")
+    raw = (text or "").encode()
+    lines = raw.split(b"\n")
+    runs = long_runs(lines)
     if len(lines) > 1:
         starts = chunk_starts(lines)
-        for a, b in zip(starts, starts[1:], strict=False):
-            yield a, b - a, b"\n".join(lines[a:b])
-    for i, line in enumerate(lines):
-        if len(line) > 2 * LONG_LINE and len(line.split(None, LONG_LINE)) > LONG_LINE:
-            yield i, 1, line
+        runs.update(zip(starts, starts[1:], strict=False))
+    at = [0, *accumulate(len(line) + 1 for line in lines)]
+    for a, b in runs:
+        yield a, b - a, raw[at[a]:at[b] - 1]
 
 
 def _marks(digests: DataFrame) -> np.ndarray:
@@ -68,8 +88,8 @@ def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
 def repeated_chunks(docs: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
     """Chunks that repeat an earlier one: ``key``, ``first_line`` and ``n_lines``.
 
-    Earlier means a smaller key, or further up in the same text. Chunks are
-    counted by a 128-bit digest. The bytes of those that seem to repeat are then
+    Earlier means a smaller key, or further up in the same text without a line in
+    common. Chunks are counted by a 128-bit digest. The bytes of those that seem to repeat are then
     compared: a group counts only if its smallest and its largest byte string
     are the same. Chunks without any word are left alone. Both aggregates
     combine within each task first, so a passage that a third of all documents
@@ -98,15 +118,16 @@ def repeated_chunks(docs: DataFrame, folder: str, key: str = "doc_id") -> DataFr
                     if _marked(marks.value, digest := xxhash.xxh3_128_digest(chunk)):
                         rows.append((digest, chunk))
                         size += len(chunk)
-                if size > 1 << 24:
-                    yield _batch(rows, types)
-                    rows, size = [], 0
+                    if size > 1 << 24:
+                        yield _batch(rows, types)
+                        rows, size = [], 0
             yield _batch(rows, types)
 
     same = staged(texts.mapInArrow(contents, "digest binary, chunk binary").groupBy("digest")
                   .agg((F.min("chunk") == F.max("chunk")).alias("same")).where("same").drop("same"), folder, "same")
     first = staged(often.join(same, "digest", "left_semi"), folder, "first")
-    return found.join(first, "digest").where(F.struct("id", "first_line") != F.col("first")).select(F.col("id").alias(key), "first_line", "n_lines")
+    apart = (F.col("id") != F.col("first.id")) | (F.col("first_line") >= F.col("first.first_line") + F.col("n_lines"))
+    return found.join(first, "digest").where(apart).select(F.col("id").alias(key), "first_line", "n_lines")
 
 
 def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:

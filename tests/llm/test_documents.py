@@ -217,6 +217,27 @@ def test_a_repeated_line_goes_only_if_it_is_long(spark, documents, folder):
     assert got == {1: (rows[0][1], 0), 2: (f"{short}\nthree", 1), 3: ("", 1), 4: (short, 0)}
 
 
+def test_short_passages_go_whole_in_any_surroundings(documents, folder):
+    # Made-up lines; by their numbers of words, every passage has over 50 and no line has over 50 unless it stands beside short ones.
+    shapes = [(30, 21), (26, 25), (7, 25, 25, 3), (20, 20, 20), (2, 45, 2, 2), (15, 15, 15, 15, 15), (9, 9, 9, 9, 9, 9), (4, 60, 5), (60, 0, 60), (3, 30, 0, 0, 30, 30, 2)]
+    passages = [[prose(3000 + 10 * i + j, n) for j, n in enumerate(shape)] for i, shape in enumerate(shapes)]
+    rows, own = [], {}
+    for i in range(8 * len(passages)):
+        above, below = ([prose(5000 + 20 * i + 10 * side + j, 8) for j in range((i // len(passages) + side) % 4)] for side in (0, 1))
+        rows.append((i, "\n".join(above + passages[i % len(passages)] + below)))
+        own[i] = rows[-1][1] if i < len(passages) else "\n".join(above + below)
+    got = {r.doc_id: r.text for r in lines.dedup_lines(documents(rows), folder).collect()}
+    assert got == own
+
+
+def test_first_of_overlapping_repeats_stays_whole(documents, folder):
+    one, two = prose(1, 20), prose(2, 20)
+    runs = lines.long_runs([one.encode(), two.encode()] * 3)
+    assert runs == {(0, 3), (1, 4), (2, 5), (3, 6)}
+    got = lines.dedup_lines(documents([(1, "\n".join([one, two] * 30))]), folder).first()
+    assert got.text.startswith("\n".join([one, two, one])) and got.lines_removed >= 50
+
+
 # --- pipeline --------------------------------------------------------------------------------------------------------
 
 def test_stages_with_odd_rows_and_clashing_columns(spark, documents):
