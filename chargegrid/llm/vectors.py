@@ -4,7 +4,8 @@ Unit vectors at cosine c are sqrt(2 - 2c) apart. Sampled pivots cut the vectors
 of a label into cells, each vector living in the cell of its nearest pivot. By
 the triangle inequality a vector can only have partners in another cell if it
 lies close enough to the border between the two, so it visits just those cells.
-Each cell is then joined on its own as a product of matrices.
+Residents and visitors of a cell are cut into blocks of bounded size, and each
+pair of blocks is joined on its own as a product of matrices.
 """
 
 from __future__ import annotations
@@ -76,8 +77,12 @@ def near_vectors(vectors: DataFrame, folder: str, cosine: float = 0.98) -> DataF
 def _in_cells(nodes: DataFrame, folder: str, reach: float) -> DataFrame:
     """Copies of the vectors for each cell in which they live or visit.
 
-    Returns ``cell`` (label, length, cell and block), ``visitor``, ``id``,
-    ``copies`` and ``embedding``. A cell with many vectors is cut into blocks.
+    Returns ``cell`` (label, length, cell, block and guest), ``visitor``, ``id``,
+    ``copies`` and ``embedding``. A cell's residents are cut into blocks, and so
+    are its visitors, numbered after them. Each block of residents meets itself
+    (``guest`` equals ``block``) and every block numbered after it, whose vectors
+    are then marked as visitors. So two vectors meet once in a cell, and no group
+    holds more than two blocks, however many vectors live in a cell or visit it.
     There are at most about ``MAX_PIVOTS`` pivots, whatever the number of rows.
     """
     kind = [F.col("label"), F.size("embedding").alias("length")]
@@ -114,28 +119,39 @@ def _in_cells(nodes: DataFrame, folder: str, reach: float) -> DataFrame:
     kind_of = dict(nodes.dtypes)["label"]
     placed = staged(nodes.select("id", *kind, "copies", "embedding").mapInArrow(
         place, f"id long, label {kind_of}, length int, copies long, embedding array<double>, home int, visits array<int>"), folder, "placed")
-    blocks = staged(placed.groupBy("label", "length", F.col("home").alias("cell"))
-                    .agg(F.ceil(F.count("*") / F.lit(2.0 * CELL_ROWS)).cast("int").alias("blocks")), folder, "cells")
-    stays = placed.withColumn("cell", F.explode(F.concat(F.array("home"), "visits"))).join(blocks, ["label", "length", "cell"])
-    own = F.when(F.col("cell") == F.col("home"), F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).otherwise(-1)
-    return (stays.withColumn("own", own).withColumn("block", F.explode(F.sequence(F.greatest("own", F.lit(0)), F.col("blocks") - 1)))
-            .select(F.struct("label", "length", "cell", "block").alias("cell"), (F.col("own") != F.col("block")).alias("visitor"), "id", "copies", "embedding"))
+    stays = placed.withColumn("cell", F.explode(F.concat(F.array("home"), "visits")))
+    resident = F.col("cell") == F.col("home")
+
+    def blocks_of(those: Column) -> Column:
+        return F.ceil(F.count_if(those) / F.lit(2.0 * CELL_ROWS)).cast("int")
+
+    blocks = staged(stays.groupBy("label", "length", "cell").agg(blocks_of(resident).alias("blocks"), blocks_of(~resident).alias("guests"))
+                    .where("blocks > 0"), folder, "cells")
+    dealt = F.xxhash64("id")
+    own = F.when(resident, F.pmod(dealt, F.col("blocks"))).otherwise(F.col("blocks") + F.pmod(dealt, F.col("guests"))).cast("int")
+    met = F.when(resident, F.col("blocks") + F.col("guests")).otherwise(F.col("blocks"))
+    return (stays.join(blocks, ["label", "length", "cell"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+            .withColumns({"block": F.least("own", "other"), "guest": F.greatest("own", "other")})
+            .select(F.struct("label", "length", "cell", "block", "guest").alias("cell"), (F.col("own") != F.col("block")).alias("visitor"), "id", "copies", "embedding"))
 
 
 def _joined(cells: DataFrame, cosine: float) -> DataFrame:
-    """Per cell and vector: how many rows it links with there, and the smallest id it reaches."""
-    def join(cell: pa.Table) -> pa.Table:
-        cell = cell.combine_chunks()
+    """Per pair of blocks and vector: how many rows it links with there, and the smallest id it reaches."""
+    def join(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        pair, cell = key[0].as_py(), cell.combine_chunks()
         visitor, ids, copies = (cell[c].to_numpy() for c in ("visitor", "id", "copies"))
         vectors = _matrix(cell["embedding"].combine_chunks())
         home = np.flatnonzero(~visitor)
+        within = pair["block"] == pair["guest"]
+        asks = home if within else np.flatnonzero(visitor)  # residents meet each other only in their block's own group
         links, roots, hung = np.zeros(len(ids), np.int64), ids.copy(), []
-        for at in range(0, len(ids), CELL_ROWS):
-            part = np.arange(at, min(at + CELL_ROWS, len(ids)))
+        for at in range(0, len(asks), CELL_ROWS):
+            part = asks[at:at + CELL_ROWS]
             near = vectors[part] @ vectors[home].T >= cosine
             near[ids[part][:, None] == ids[home]] = False
             links[part] += near @ copies[home]
-            links[home] += near[visitor[part]].T @ copies[part][visitor[part]]
+            if not within:
+                links[home] += near.T @ copies[part]
             some, other = part[near.any(axis=1)], home[near.any(axis=0)]
             if len(some):
                 up, down = _labels(near[near.any(axis=1)][:, near.any(axis=0)], roots[some], roots[other])

@@ -116,6 +116,31 @@ def test_near_vectors_match_all_pairs(spark, folder, monkeypatch, cell_rows):
     assert vectors.near_vectors(table.where("false"), f"{folder}/none").count() == 0
 
 
+def test_crowded_vectors_meet_in_bounded_groups(spark, folder, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 64)
+    rng = np.random.default_rng(9)
+    points = rng.normal(size=16) + rng.normal(size=(1500, 16)) * 0.2  # one label of near but unequal vectors
+    table = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    groups, in_cells = [], vectors._in_cells
+
+    def counted(*args):
+        cells = in_cells(*args)
+        groups.extend(r["count"] for r in cells.groupBy("cell").count().collect())
+        return cells
+
+    monkeypatch.setattr(vectors, "_in_cells", counted)
+    got = {r.vec_id: r for r in vectors.near_vectors(table, folder).collect()}
+    assert max(groups) <= 2 * 3 * 64  # two blocks of 128 on average
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    root = np.arange(len(points))
+    while (lower := np.minimum(root, np.where(near, root, len(root)).min(axis=1))).tolist() != root.tolist():
+        root = lower
+    assert 0 < near.sum() < near.size / 2
+    assert [(got[i].n_links, got[i].component_id) for i in range(len(points))] == list(zip(near.sum(axis=1).tolist(), root.tolist(), strict=True))
+
+
 def test_components_of_chains_and_stars(spark, folder):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(300, 900)]
