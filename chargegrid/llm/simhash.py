@@ -32,6 +32,7 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
 MAX_BITS = 4  # what the three segments can guarantee
 BLOCK_BYTES = 1 << 20
 PAIR_RUN = 16
+CROWD = 1 << 14  # fingerprints that one task compares with each other
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -145,24 +146,57 @@ def _links_of(keys: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits: i
     return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
 
+def spread_keys(keys: np.ndarray, values: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys for the pairs of blocks into which crowded keys are cut, and the row that each belongs to.
+
+    A fingerprint belongs to one of its key's ``blocks`` (two or more) and gets
+    a key for each other block, shared by the fingerprints of both. So any two
+    fingerprints of a key still share one.
+    """
+    mixed = values.view(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    own = (mixed >> np.uint64(33)).astype(np.int64) % blocks
+    rows = np.repeat(np.arange(len(keys)), blocks - 1)
+    other = np.arange(len(rows)) - np.repeat(np.cumsum(blocks - 1) - (blocks - 1), blocks - 1)
+    own = own[rows]
+    other += other >= own
+    return keys.astype(np.int64)[rows] << 36 | np.minimum(own, other) << 18 | np.maximum(own, other), rows
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (``a``, ``b``) between the ids of distinct fingerprints at most ``max_bits`` bits apart.
 
     ``prints`` has long columns ``id`` and ``fingerprint``, each fingerprint
     once. Not every close pair is listed, but any two are connected through
     links. A key's fingerprints come together sorted in one task, as 24 bytes
-    each; texts and copies stay out of it.
+    each; texts and copies stay out of it. Keys are counted first, and those with
+    over ``CROWD`` fingerprints are cut into blocks that meet in pairs.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, times = np.unique(fuzzy_keys(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), pa.array(times.astype(np.int64))], ["key", "times"])
+
+    crowded = (prints.select("fingerprint").mapInArrow(count, "key int, times long").groupBy("key").agg(F.sum("times").alias("times"))
+               .where(F.col("times") > CROWD).orderBy("key").toArrow())
+    crowds = prints.sparkSession.sparkContext.broadcast((crowded["key"].to_numpy(), -(-crowded["times"].to_numpy() // (CROWD // 2))))
+
+    def expand(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.RecordBatch]:
+        full, blocks = crowds.value
         for batch in batches:
             ids, values = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False)
             keys, counts = fuzzy_keys(values.view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.astype(np.int32)), pa.array(np.repeat(values, counts)), pa.array(np.repeat(ids, counts))],
-                ["key", "fingerprint", "id"])
+            keys, values, ids = keys.astype(np.int32), np.repeat(values, counts), np.repeat(ids, counts)
+            if len(full):
+                mine = np.isin(keys, full) == split
+                keys, values, ids = keys[mine], values[mine], ids[mine]
+            if split:
+                keys, rows = spread_keys(keys, values, blocks[np.searchsorted(full, keys)])
+                values, ids = values[rows], ids[rows]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values), pa.array(ids)], ["key", "fingerprint", "id"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -181,8 +215,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             keys, values, ids = (np.concatenate(x) for x in zip(*held, strict=True))
             yield _links_of(keys, values.view(np.uint64), ids, max_bits)
 
-    return (prints.select("id", "fingerprint").mapInArrow(expand, "key int, fingerprint long, id long")
-            .repartition("key").sortWithinPartitions("key").mapInArrow(match, "a long, b long"))
+    def matched(split: bool) -> DataFrame:
+        return (prints.select("id", "fingerprint").mapInArrow(lambda x: expand(x, split), f"key {'long' if split else 'int'}, fingerprint long, id long")
+                .repartition("key").sortWithinPartitions("key").mapInArrow(match, "a long, b long"))
+
+    return matched(False).unionByName(matched(True)) if len(crowded) else matched(False)
 
 
 def near_duplicates(docs: DataFrame, folder: str, key: str = "doc_id", shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -86,6 +87,20 @@ def test_every_close_fingerprint_is_linked(spark, folder):
     assert {i: got.get(i, i) for i in want} == want
 
 
+def test_a_crowded_key_is_compared_in_blocks(spark, folder, monkeypatch):
+    from chargegrid.llm.components import components
+    rng = np.random.default_rng(6)
+    prints = np.unique(rng.integers(0, 1 << 14, 900)) << 43  # equal in two segments, so all share keys
+    keys, rows = simhash.spread_keys(np.full(len(prints), 5), prints, np.full(len(prints), 14))
+    assert np.unique(keys, return_counts=True)[1].max() < 250 and (np.bincount(rows) == 13).all()
+    monkeypatch.setattr(simhash, "CROWD", 128)
+    links = simhash.link_fingerprints(spark.createDataFrame(list(enumerate(prints.tolist())), "id long, fingerprint long"), 1)
+    assert links.count() > 0 and "Union" in links._jdf.queryExecution().toString()
+    got = {r.node: r.root for r in components(links, folder).collect()}
+    want = plain_components(range(len(prints)), lambda a, b: int(prints[a] ^ prints[b]).bit_count() <= 1)
+    assert {i: got.get(i, i) for i in want} == want and len(set(want.values())) > 20
+
+
 def test_near_duplicates_of_nothing(documents, folder):
     assert simhash.near_duplicates(documents([]), folder).count() == 0
 
