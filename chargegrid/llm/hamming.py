@@ -22,10 +22,14 @@ CODES_PER_BLOCK, QUERIES_PER_BLOCK = 1 << 20, 1 << 16
 
 
 def sign_code(vector: Column) -> Column:
-    """The signs of a vector's first 64 components as a long; null if it is null or has a null or NaN component."""
-    bits = F.aggregate(F.slice(vector, 1, 64), F.lit(0).cast("long"),
+    """The signs of a vector's components as a long; null if it is null or has a null or NaN component.
+
+    A vector of more than 64 components does not fit and raises an error.
+    """
+    bits = F.aggregate(vector, F.lit(0).cast("long"),
                        lambda code, x: F.shiftleft(code, 1).bitwiseOR((x > 0).cast("long")))
-    return F.when(~F.exists(vector, lambda x: x.isNull() | F.isnan(x)), bits)
+    wide = F.raise_error(F.lit("sign codes hold 64 components at most")).cast("long")
+    return F.when(F.size(vector) > 64, wide).when(~F.exists(vector, lambda x: x.isNull() | F.isnan(x)), bits)
 
 
 @lru_cache(1)

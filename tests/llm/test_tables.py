@@ -74,6 +74,12 @@ def test_nearest_codes_match_brute_force(spark):
     assert hamming.nearest_codes(table.where("false"), table.where("false"), 10).count() == 0
 
 
+def test_wide_vectors_have_no_sign_code(spark):
+    table = spark.createDataFrame([([1.0] * 65,)], "v array<float>")
+    with pytest.raises(Exception, match="64 components"):
+        table.select(hamming.sign_code(table.v)).collect()
+
+
 def test_sign_codes(spark):
     table = spark.createDataFrame([([1.0, -1.0, 0.5],), ([float("nan")],), ([None],), (None,), ([],)], "v array<float>")
     assert [r[0] for r in table.select(hamming.sign_code(table.v)).collect()] == [5, None, None, None, 0]
