@@ -46,6 +46,7 @@ class SegmentIndex:
     def __init__(self, ids: np.ndarray, codes: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.codes = ids[order], codes[order].view(np.uint64)
+        self.repeated = bool((self.ids[1:] == self.ids[:-1]).any())
         self.tables = []
         for s in range(SEGMENTS):
             values = self._segment(self.codes, s)
@@ -73,7 +74,10 @@ class SegmentIndex:
             new = new[self.ids[new] != query]
             found = np.concatenate([found, new])
             distance = np.concatenate([distance, np.bitwise_count(self.codes[new] ^ code).astype(np.int64)])
-            best = np.lexsort((found, distance))[:k]
+            best = np.lexsort((found, distance))
+            if self.repeated:  # an id counts once, with its nearest code
+                best = best[np.sort(np.unique(self.ids[found[best]], return_index=True)[1])]
+            best = best[:k]
             found, distance = found[best], distance[best]
             if len(found) == k and distance[-1] <= SEGMENTS * (radius + 1) - 1:
                 break
@@ -86,12 +90,14 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     Both tables have long columns ``id`` and ``code``; rows with a null are left
     out, and a query never finds its own id. Returns ``query_id``, ``rank`` from
     1, ``id`` and ``distance``; fewer than ``k`` ranks if there are fewer codes.
+    Repeated rows count once. If an id has several codes, on either side, its
+    distance is that of the nearest ones, and it still takes one rank only.
 
     Codes and queries are dealt into blocks of bounded size. Every block of
     queries meets every block of codes in a task of its own, which returns at
     most ``k`` rows a query; the best of those are the answer.
     """
-    codes, queries = (t.select(F.col("id").cast("long").alias("id"), "code").dropna() for t in (codes, queries))
+    codes, queries = (t.select(F.col("id").cast("long").alias("id"), "code").dropna().distinct() for t in (codes, queries))
     cores = codes.sparkSession.sparkContext.defaultParallelism
     code_blocks = codes.count() // CODES_PER_BLOCK + 1
     query_blocks = max(cores, queries.count() // QUERIES_PER_BLOCK + 1)
@@ -114,6 +120,6 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         return pa.table(dict(zip(("query_id", "id", "distance"), columns, strict=True)))
 
     cells = dealt(codes, code_blocks, query_blocks, False).unionByName(dealt(queries, query_blocks, code_blocks, True))
-    near = cells.groupBy("cell").applyInArrow(search, "query_id long, id long, distance long")
+    near = cells.groupBy("cell").applyInArrow(search, "query_id long, id long, distance long").groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
     best = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     return near.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "id", F.col("distance").cast("int").alias("distance"))

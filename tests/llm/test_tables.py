@@ -74,6 +74,18 @@ def test_nearest_codes_match_brute_force(spark):
     assert hamming.nearest_codes(table.where("false"), table.where("false"), 10).count() == 0
 
 
+def test_repeated_ids_take_one_rank(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.getrandbits(63)) for i in range(200)]
+    rows += rows[:40] * 2 + [(i, rng.getrandbits(63)) for i in range(0, 200, 3)]
+    table = spark.createDataFrame(rows, "id long, code long")
+    got = hamming.nearest_codes(table, table.where("id % 20 = 0"), 10).collect()
+    for q in range(0, 200, 20):
+        nearest = {i: min((a ^ b).bit_count() for x, a in rows if x == q for y, b in rows if y == i) for i in range(200) if i != q}
+        want = sorted((d, i) for i, d in nearest.items())[:10]
+        assert [(r.distance, r.id) for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == want
+
+
 def test_wide_vectors_have_no_sign_code(spark):
     table = spark.createDataFrame([([1.0] * 65,)], "v array<float>")
     with pytest.raises(Exception, match="64 components"):
