@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.llm import bpe, hamming, language, lines, mixing, sharding, simhash, tokenfiles, vectors, warc
+from chargegrid.llm import bpe, hamming, language, lines, mixing, phrases, sharding, simhash, tokenfiles, vectors, warc, windows
 from chargegrid.session import run_dir
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -102,3 +102,15 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the passages of whole lines that stand in an earlier one."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.dedup_lines(docs, run_dir(spark, "documents_without_repeated_lines")).select("doc_id", "lines_removed", "text")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents").select("lang", "text"), run_dir(spark, "document_phrases"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words or more; a digest stands for the rest of its text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return windows.without_repeated_passages(docs, run_dir(spark, "documents_without_repeated_passages")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

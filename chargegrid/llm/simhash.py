@@ -15,7 +15,6 @@ key. Fingerprints that share a key are then compared bit by bit.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,29 +26,18 @@ from pyspark.sql import functions as F
 from chargegrid.llm.components import components
 from chargegrid.llm.golay import near_indices
 from chargegrid.llm.staging import staged
+from chargegrid.llm.words import word_blocks
 
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
 MAX_BITS = 4  # what the three segments can guarantee
-BLOCK_BYTES = 1 << 20
 PAIR_RUN = 16
 CROWD = 1 << 14  # fingerprints that one task compares with each other
-SPACE = re.compile(rb"[\x20\x09-\x0D]")
-
-
-def _word_blocks(raw: bytes) -> Iterator[list[bytes]]:
-    """The words of a text in blocks of about a megabyte, so that long texts need little memory."""
-    at = 0
-    while at < len(raw):
-        space = SPACE.search(raw, at + BLOCK_BYTES)
-        end = space.start() if space else len(raw)
-        yield raw[at:end].split()
-        at = end
 
 
 def fingerprint(raw: bytes, shingle: int) -> int:
     """64-bit SimHash of a UTF-8 text: the majority bits of its word shingles' hashes."""
     ones, total, tail, short = np.zeros(64, np.int64), 0, [], True
-    for words in _word_blocks(raw.lower()):
+    for words in word_blocks(raw.lower()):
         words = tail + words
         if len(words) >= shingle:
             short = False

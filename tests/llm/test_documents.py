@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from chargegrid.llm import bpe, language, lines, mixing, queries, simhash, tokenfiles
+from chargegrid.llm import bpe, language, lines, mixing, queries, simhash, tokenfiles, words
 
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew alder beech".split()
 
@@ -50,7 +50,7 @@ def plain_components(ids, linked):
 
 
 def test_fingerprint_of_long_and_odd_texts(monkeypatch):
-    monkeypatch.setattr(simhash, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(words, "BLOCK_BYTES", 50)
     for text in [*ODD, prose(1, 3), prose(1, 4), prose(2, 500)]:
         assert simhash.fingerprint((text or "").encode(), 4) == plain_fingerprint(text)
 
