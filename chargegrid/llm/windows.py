@@ -74,8 +74,9 @@ def named_windows(hashes: np.ndarray, within: int) -> np.ndarray:
     return np.flatnonzero(_lowest(runs, within) == ~hashes)
 
 
-def _around(places: np.ndarray, length: int, longer: int, words: int) -> np.ndarray:
+def _around(places: pa.ListScalar, length: int, longer: int, words: int) -> np.ndarray:
     """Starts of the windows of ``longer`` words that hold one of the windows of ``length`` at ``places``."""
+    places = places.values.to_numpy().astype(np.int64)
     edges = np.zeros(words + 2, np.int64)
     np.add.at(edges, np.clip(places + length - longer, 0, words), 1)
     np.add.at(edges, np.clip(places + 1, 0, words), -1)
@@ -90,29 +91,38 @@ def lengths(window: int) -> list[int]:
     return out
 
 
-def _repeated(windows: DataFrame, folder: str, length: int) -> DataFrame:
-    """Per text, the places of windows whose hash occurs more than once."""
-    often = staged(windows.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"), folder, f"often_{length}")
-    return windows.join(often.hint("merge"), "hash", "left_semi").groupBy("id").agg(F.collect_list("at").alias("places"))
-
+def _short(texts: DataFrame, length: int, within: int, known: int = 0) -> DataFrame:
+    """Windows of ``length`` words by a 64-bit hash: ``hash``, ``id``, ``at``, a hash of the whole ``text``, and whether it holds them ``twice``.
 
-def _named(texts: DataFrame, length: int, window: int) -> DataFrame:
-    """The short windows that each text names: ``hash``, ``id`` and ``at``."""
+    These are the windows that texts name among ``within`` neighbours, or those
+    around the ``places`` of windows of ``known`` words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), SLICE_ROWS):
+            for rows in (batch.slice(i, SLICE_ROWS) for i in range(0, len(batch), SLICE_ROWS)):
                 found = []
-                for key, text in zip(batch.column(0).slice(at, SLICE_ROWS).to_pylist(), batch.column(1).slice(at, SLICE_ROWS), strict=True):
-                    hashes = window_hashes(_words(text.as_py(), False), length)[0]
-                    places = named_windows(hashes, window - length + 1)
-                    found.append((hashes[places].view(np.int64), np.full(len(places), key), places.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["hash", "id", "at"])
+                for key, text, *places in zip(rows.column(0).to_pylist(), *rows.columns[1:], strict=True):
+                    words = _words(text.as_py(), False)
+                    hashes = window_hashes(words, length)[0]
+                    at = _around(places[0], known, length, words.shape[1]) if known else named_windows(hashes, within)
+                    hashes = hashes[at]
+                    _, own, times = np.unique(hashes, return_inverse=True, return_counts=True)
+                    whole = np.uint64(xxhash.xxh3_64_intdigest(text.as_py() or ""))
+                    found.append((hashes.view(np.int64), np.full(len(at), key), at.astype(np.int32), np.full(len(at), whole).view(np.int64), times[own] > 1))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["hash", "id", "at", "text", "twice"])
+
+    return texts.mapInArrow(run, "hash long, id long, at int, text long, twice boolean")
+
 
-    return texts.mapInArrow(run, "hash long, id long, at int")
+def _repeated(windows: DataFrame, folder: str, length: int) -> DataFrame:
+    """Per id, the ``places`` of windows that occur in different texts, or twice in one."""
+    seen = windows.groupBy("hash").agg(F.min("text").alias("one"), F.max("text").alias("other"), F.bool_or("twice").alias("twice"))
+    often = staged(seen.where("one <> other or twice").select("hash"), folder, f"often_{length}")
+    return windows.select("hash", "id", "at").join(often.hint("merge"), "hash", "left_semi").groupBy("id").agg(F.collect_list("at").alias("places"))
 
 
-def _extended(texts: DataFrame, length: int, longer: int) -> DataFrame:
-    """Windows of ``longer`` words around the ``places`` of shorter ones: ``high``, ``low``, ``id``, ``at`` and ``settled``.
+def _long(texts: DataFrame, length: int, window: int) -> DataFrame:
+    """Windows of full length around the ``places`` of shorter ones: ``high``, ``low``, ``id``, ``at`` and ``settled``.
 
     A window is settled if the same batch of texts holds an equal one with a
     smaller id or place. Of a very common window hardly a row a batch stays open.
@@ -125,17 +135,17 @@ def _extended(texts: DataFrame, length: int, longer: int) -> DataFrame:
         high, low, ids, places = high[order], low[order], ids[order], places[order]
         first = _firsts(high, low)
         settled = (ids != ids[first]) | (places != places[first])
-        return pa.RecordBatch.from_arrays([pa.array(high), pa.array(low), pa.array(ids), pa.array(places.astype(np.int32)), pa.array(settled)], ["high", "low", "id", "at", "settled"])
+        return pa.RecordBatch.from_arrays([pa.array(high), pa.array(low), pa.array(ids), pa.array(places.astype(np.int32)), pa.array(settled)],
+                                          ["high", "low", "id", "at", "settled"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in batches:
             for key, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                if places.is_valid:
-                    words = _words(text.as_py(), True)
-                    starts = _around(places.values.to_numpy().astype(np.int64), length, longer, words.shape[1])
-                    found.append((key, starts, window_hashes(words, longer)[:, starts]))
-                    size += len(starts)
+                words = _words(text.as_py(), True)
+                starts = _around(places, length, window, words.shape[1])
+                found.append((key, starts, window_hashes(words, window)[:, starts]))
+                size += len(starts)
                 if size > HELD_WINDOWS:
                     yield settle(found)
                     found, size = [], 0
@@ -169,13 +179,22 @@ def _later(windows: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.collect_list("at").alias("places")))
 
 
-def _cut(texts: pa.Array, places: pa.Array, window: int) -> tuple[list[bytes], list[int], list[int]]:
+def _copies(texts: DataFrame, folder: str) -> DataFrame:
+    """Per id, the digests of those of its texts that stand whole under a smaller id (``copied``)."""
+    whole = texts.select("id", F.sha1("text").alias("digest"))
+    first = staged(whole.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"), folder, "copied")
+    return whole.join(first.hint("merge"), "digest").where("id > first").groupBy("id").agg(F.collect_set("digest").alias("copied"))
+
+
+def _cut(texts: pa.Array, copied: pa.Array, places: pa.Array, window: int) -> tuple[list[bytes], list[int], list[int]]:
     """The words that stay, how many there were, and how many go."""
     kept, sizes, gone = [], [], []
-    for text, starts in zip(texts, places, strict=True):
+    for text, copy, starts in zip(texts, copied, places, strict=True):
         words = list(chain.from_iterable(word_blocks((text.as_py() or "").encode())))
         sizes.append(len(words))
-        if starts.is_valid:
+        if copy.as_py() and len(words) >= window:
+            words = []
+        elif starts.is_valid:
             at = starts.values.to_numpy()
             at = at[at <= len(words) - window]  # another text may share the id
             edges = np.zeros(len(words) + 1, np.int64)
@@ -197,25 +216,39 @@ def without_repeated_passages(docs: DataFrame, folder: str, key: str = "doc_id",
     that stay, with a space between them), ``words`` and ``removed`` (numbers of
     words) to all rows and columns. A null text has no words. Rows that share a
     key count as one text: exact copies of a row all stay.
+
+    Texts that stand whole under a smaller key are told by a digest, so groups of
+    copies are compared once. The texts themselves are shuffled by key one time
+    and used from there twice.
     """
     if window < 1:
         raise ValueError("window must be 1 or more")
-    place = free_name(docs, "places")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    place, copy = free_name(docs, "places"), free_name(docs, "copied")
+    id_, text = F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text")
+    texts = docs.select(id_, text)
+    copies = staged(_copies(texts, folder), folder, "copies").select(F.col("id").alias(f"{copy}_id"), F.col("copied").alias(copy))
+
+    def beside(places: DataFrame) -> DataFrame:
+        """All rows, and what is known about their ids."""
+        places = places.select(F.col("id").alias(f"{place}_id"), F.col("places").alias(place))
+        by_id = docs[key].cast("long")
+        both = docs.join(copies.hint("merge"), by_id == copies[f"{copy}_id"], "left").join(places.hint("merge"), by_id == places[f"{place}_id"], "left")
+        return both.withColumn(copy, F.coalesce(F.array_contains(copy, F.sha1("text")), F.lit(False))).drop(f"{copy}_id", f"{place}_id")
+
+    def open_texts(places: DataFrame) -> DataFrame:
+        """The texts to look into again. The others stay as empty rows: a filter would keep Spark from using the shuffled texts twice."""
+        asked = ~F.col(copy) & F.col(place).isNotNull()
+        return beside(places).select(id_, F.when(asked, text).alias("text"), F.when(asked, F.col(place)).otherwise(F.array().cast("array<int>")).alias("places"))
+
     length, *longer = lengths(window)
-    found = _repeated(_named(texts, length, window), folder, length)
-    for size in longer:
-        windows = _extended(texts.join(found.hint("merge"), "id", "left"), length, size)
-        if size < window:
-            found = _repeated(windows.select(F.col("high").alias("hash"), "id", "at"), folder, size)
+    found = _repeated(_short(texts, length, window - length + 1), folder, length)
+    for size in longer[:-1]:
+        found = _repeated(_short(open_texts(staged(found, folder, f"places_{length}")), size, 1, length), folder, size)
         length = size
-    if not longer:
-        windows = _extended(texts.join(found.hint("merge"), "id", "left"), window, window)
-    later = _later(windows).select(F.col("id").alias(f"{place}_id"), F.col("places").alias(place))
+    later = _later(_long(open_texts(found), length, window))
 
     def work(rows: pa.RecordBatch) -> list[pa.Array]:
-        texts, sizes, gone = _cut(rows.column("text"), rows.column(place), window)
+        texts, sizes, gone = _cut(*(rows.column(c) for c in ("text", copy, place)), window)
         return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64())]
 
-    known = docs.join(later.hint("merge"), docs[key].cast("long") == later[f"{place}_id"], "left").drop(f"{place}_id")
-    return with_columns(known, work, f"`{kept}` string, `{words}` long, `{removed}` long").drop(place)
+    return with_columns(beside(later), work, f"`{kept}` string, `{words}` long, `{removed}` long").drop(place, copy)
