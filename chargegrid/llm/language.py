@@ -40,8 +40,9 @@ def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     Anything but a letter counts as a space. Long texts are read in slices.
     """
     total = np.zeros(1 << BUCKET_BITS, np.int64) if len(text) > SLICE else None
+    padded = f" {text} "
     for at in range(0, max(len(text), 1), SLICE):
-        part = f" {text[at:at + SLICE + 2]} ".lower() if total is None else text[at:at + SLICE + 2].lower()
+        part = padded[at:at + SLICE + 2].lower()
         codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)
         letter = _letters()[codes]
         codes = np.where(letter, codes, np.uint32(32)) * np.uint32(0x9E3779B1)

@@ -13,7 +13,7 @@ lines it has. Of equal chunks the first in the corpus stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.llm.staging import staged
+from chargegrid.llm.marks import marks_of
+from chargegrid.llm.slices import slices
+from chargegrid.llm.staging import staged, with_room
 
-MARK_BITS = 26
 LONG = 50  # words
 
 
@@ -64,22 +65,6 @@ def _chunks(text: str | None) -> Iterator[tuple[int, int, bytes]]:
         yield a, b - a, raw[at[a]:at[b] - 1]
 
 
-def _marks(digests: DataFrame) -> np.ndarray:
-    """Which leading digest bits occur: 8 MB of marks whatever the number of digests."""
-    lead = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long")
-    words = (digests.groupBy(F.shiftright(lead, 32 - MARK_BITS + 5).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(lead, 32 - MARK_BITS).bitwiseAND(F.lit(31)).cast("int"))).alias("bits"))
-             .toArrow())
-    out = np.zeros(1 << MARK_BITS - 5, np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.astype(np.uint32)
-
-
-def _marked(marks: np.ndarray, digest: bytes) -> bool:
-    spot = int.from_bytes(digest[:4], "big") >> 32 - MARK_BITS
-    return bool(int(marks[spot >> 5]) >> (spot & 31) & 1)
-
-
 def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [()] * len(types)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
@@ -99,29 +84,31 @@ def repeated_chunks(docs: DataFrame, folder: str, key: str = "doc_id") -> DataFr
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"id": pa.int64(), "first_line": pa.int32(), "n_lines": pa.int32(), "digest": pa.binary()}
-        for batch in batches:
+        for rows in slices(batches):
             yield _batch([(i, first, lines, xxhash.xxh3_128_digest(chunk))
-                          for i, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
+                          for i, text in zip(rows.column(0).to_pylist(), rows.column(1), strict=True)
                           for first, lines, chunk in _chunks(text.as_py()) if chunk.strip()], types)
 
     found = staged(texts.mapInArrow(places, "id long, first_line int, n_lines int, digest binary"), folder, "chunks")
     often = staged(found.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("id", "first_line")).alias("first"))
                    .where("times > 1").drop("times"), folder, "often")
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(often))
+    lead = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long").alias("lead")
+    marks = docs.sparkSession.sparkContext.broadcast(marks_of(often.select(lead), "lead"))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"digest": pa.binary(), "chunk": pa.binary()}
-        for batch in batches:
-            rows, size = [], 0
-            for text in batch.column(1):
-                for _, _, chunk in _chunks(text.as_py()):
-                    if _marked(marks.value, digest := xxhash.xxh3_128_digest(chunk)):
-                        rows.append((digest, chunk))
-                        size += len(chunk)
-                    if size > 1 << 24:
-                        yield _batch(rows, types)
-                        rows, size = [], 0
-            yield _batch(rows, types)
+        rows, size = [], 0
+        for text in (text for part in slices(batches) for text in part.column(1)):
+            chunks = [chunk for _, _, chunk in _chunks(text.as_py())]
+            digests = [xxhash.xxh3_128_digest(chunk) for chunk in chunks]
+            marked = marks.value.has(np.frombuffer(b"".join(digests), ">u8")[::2].astype(np.uint64))
+            for digest, chunk in compress(zip(digests, chunks, strict=True), marked.tolist()):
+                rows.append((digest, chunk))
+                size += len(chunk)
+                if size > 1 << 24:
+                    yield _batch(rows, types)
+                    rows, size = [], 0
+        yield _batch(rows, types)
 
     same = staged(texts.mapInArrow(contents, "digest binary, chunk binary").groupBy("digest")
                   .agg((F.min("chunk") == F.max("chunk")).alias("same")).where("same").drop("same"), folder, "same")
@@ -154,6 +141,7 @@ def dedup_lines(docs: DataFrame, folder: str, key: str = "doc_id", removed: str
     at = F.col(f"{removed}_at")  # only texts that have it go to Python
     cut = F.when(at.isNotNull(), F.arrow_udf(_cut, "string")(F.when(at.isNotNull(), docs["text"].cast("string")), at)).otherwise(docs["text"])
     # A shuffled hash join at every size: documents move once and are never sorted, whether few or many hold repeats.
+    repeats = with_room(repeats, f"{removed}_key", F.size(at))
     return (docs.join(repeats.hint("shuffle_hash"), docs[key] == repeats[f"{removed}_key"], "left")
             .select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns],
                     F.when(at.isNotNull(), F.size(at)).otherwise(0).cast("long").alias(removed)))

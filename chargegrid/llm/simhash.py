@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.llm.components import components
 from chargegrid.llm.golay import near_indices
+from chargegrid.llm.slices import slices
 from chargegrid.llm.staging import staged
 from chargegrid.llm.words import word_blocks
 
@@ -65,10 +66,10 @@ def fingerprints(docs: DataFrame, key: str, shingle: int) -> DataFrame:
     without words has fingerprint 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+        for rows in slices(batches):
+            texts = rows.column(1).cast(pa.binary())
             prints = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
 
     return docs.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, "id long, fingerprint long").withColumnRenamed("id", key)

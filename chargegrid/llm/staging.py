@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+HELD_ITEMS = 1 << 21  # in a part of the small side of a hash join
+
+
 def staged(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` under ``folder`` and return the written table."""
     path = f"{folder}/{name}"
@@ -19,6 +22,17 @@ def staged(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_room(table: DataFrame, key: str, items: Column | None = None) -> DataFrame:
+    """A written table, dealt out by ``key`` so that a hash join can hold each part in memory.
+
+    Counts rows, or the ``items`` in them. As long as Spark's own number of
+    partitions does, the table stays as it is.
+    """
+    size = table.agg(F.sum(items) if items is not None else F.count("*")).first()[0] or 0
+    parts = -(-size // HELD_ITEMS)
+    return table.repartition(parts, key) if parts > int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")) else table
+
+
 def with_row_number(df: DataFrame, order: list[str], folder: str, name: str = "row_number") -> DataFrame:
     """Add ``name``: each row's position, from 0, in the order of the columns ``order``.
 

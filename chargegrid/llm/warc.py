@@ -93,17 +93,17 @@ class _Archive:
         out, self.ready = self.ready[:most], self.ready[most:]
         return out
 
-    def header(self, left: int = 1 << 20) -> tuple[list[str], int]:
-        """Lines up to the next empty one, and how many bytes they took."""
-        found = b""
-        while b"\r\n\r\n" not in found:
-            more = self.read(min(4096, left - len(found)))
+    def header(self, left: int | None = None) -> tuple[list[str], int]:
+        """Lines up to the next empty one, ``left`` bytes away at most if it is given, and how many bytes they took."""
+        found, end = bytearray(), -1
+        while end < 0:
+            more = self.read(4096 if left is None else min(4096, left - len(found)))
             if not more:
                 raise ValueError("record header does not end")
             found += more
-        head, _, after = found.partition(b"\r\n\r\n")
-        self.ready = after + self.ready
-        return head.decode("utf-8", "replace").split("\r\n"), len(head) + 4
+            end = found.find(b"\r\n\r\n", max(0, len(found) - len(more) - 3))
+        self.ready = bytes(found[end + 4:]) + self.ready
+        return found[:end].decode("utf-8", "replace").split("\r\n"), end + 4
 
 
 def _fields(lines: list[str]) -> dict[str, str]:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.llm.slices import SLICE_ROWS, with_columns
+from chargegrid.llm.slices import slices, with_columns
 from chargegrid.llm.staging import free_name, staged
 from chargegrid.llm.words import word_blocks
 
@@ -98,18 +98,17 @@ def _short(texts: DataFrame, length: int, within: int, known: int = 0) -> DataFr
     around the ``places`` of windows of ``known`` words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch.slice(i, SLICE_ROWS) for i in range(0, len(batch), SLICE_ROWS)):
-                found = []
-                for key, text, *places in zip(rows.column(0).to_pylist(), *rows.columns[1:], strict=True):
-                    words = _words(text.as_py(), False)
-                    hashes = window_hashes(words, length)[0]
-                    at = _around(places[0], known, length, words.shape[1]) if known else named_windows(hashes, within)
-                    hashes = hashes[at]
-                    _, own, times = np.unique(hashes, return_inverse=True, return_counts=True)
-                    whole = np.uint64(xxhash.xxh3_64_intdigest(text.as_py() or ""))
-                    found.append((hashes.view(np.int64), np.full(len(at), key), at.astype(np.int32), np.full(len(at), whole).view(np.int64), times[own] > 1))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["hash", "id", "at", "text", "twice"])
+        for rows in slices(batches):
+            found = []
+            for key, text, *places in zip(rows.column(0).to_pylist(), *rows.columns[1:], strict=True):
+                words = _words(text.as_py(), False)
+                hashes = window_hashes(words, length)[0]
+                at = _around(places[0], known, length, words.shape[1]) if known else named_windows(hashes, within)
+                hashes = hashes[at]
+                _, own, times = np.unique(hashes, return_inverse=True, return_counts=True)
+                whole = np.uint64(xxhash.xxh3_64_intdigest(text.as_py() or ""))
+                found.append((hashes.view(np.int64), np.full(len(at), key), at.astype(np.int32), np.full(len(at), whole).view(np.int64), times[own] > 1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["hash", "id", "at", "text", "twice"])
 
     return texts.mapInArrow(run, "hash long, id long, at int, text long, twice boolean")
 

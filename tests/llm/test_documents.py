@@ -198,7 +198,13 @@ def test_long_texts_count_alike(monkeypatch):
     whole = dict(zip(*(x.tolist() for x in language.trigrams(text)), strict=True))
     monkeypatch.setattr(language, "SLICE", 100)
     parts = dict(zip(*(x.tolist() for x in language.trigrams(text)), strict=True))
-    assert abs(sum(whole.values()) - sum(parts.values())) <= 2 and sum(abs(whole.get(k, 0) - parts.get(k, 0)) for k in whole | parts) <= 4
+    assert parts == whole
+
+
+@pytest.mark.parametrize("text", ["a" + "1" * (1 << 20), "1" * (1 << 20) + "a", "1" * (1 << 20) + "a1"])
+def test_a_letter_at_the_end_of_a_very_long_text_counts(documents, text):
+    model = language.train(documents([(1, "some words", "en")]).withColumnRenamed("doc_id", "key"))
+    assert model.predict(text) == ("en", 1.0) and model.predict(text.replace("a", "2")) == ("und", 0.0)
 
 
 # --- repeated lines --------------------------------------------------------------------------------------------------
@@ -271,6 +277,13 @@ def test_stages_with_odd_rows_and_clashing_columns(spark, documents):
             assert out.count() >= (5 if table is docs else 0)
 
 
+def test_documents_that_share_an_id_are_judged_apart(spark, documents):
+    one, two = prose(1, 80), prose(2, 80)
+    docs = documents([(1, one), (2, two), (2, one), (3, two), (4, "alone"), (4, "alone"), (5, None), (5, None)])
+    out = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id, r.text or "") for r in out.collect()) == [(1, one), (2, two), (4, "alone"), (5, "")]
+
+
 def test_pipeline_decodes_to_its_texts(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert out.count() > 100 and out.where("not exact").isEmpty()

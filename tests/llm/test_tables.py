@@ -29,6 +29,13 @@ def test_archives_give_back_all_pages(spark, folder):
     assert warc.read_archives(spark, warc.archive_pages(pages.where("false"), f"{folder}/none")).count() == 0
 
 
+def test_very_long_addresses(spark, folder):
+    url = "http://a/" + "x" * 3_000_000
+    pages = spark.createDataFrame([(1, url, "<p>a</p>"), (2, url, None)], "page_id long, url string, html string")
+    got = warc.read_archives(spark, warc.archive_pages(pages, folder)).orderBy("record_id").collect()
+    assert [(r.target_uri, r.payload_bytes, r.verified) for r in got] == [(url, 8, True), (url, 0, True)]
+
+
 def test_broken_archives_are_noticed():
     row = {"record_id": "urn:page:1", "record_type": "response", "target_uri": None, "payload": b"some text", "payload_bytes": 9,
            "sha1": hashlib.sha1(b"some text").hexdigest(), "refers_to": None}
