@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.llm import bpe, language, lines, mixing, simhash
 from chargegrid.llm.queries import SOURCE_WEIGHTS, tokenizer_file
-from chargegrid.llm.staging import free_name, staged
+from chargegrid.llm.staging import free_name, staged, with_room
 from chargegrid.session import run_dir
 
 
@@ -38,12 +38,21 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    folder = run_dir(spark, "corpus_near_duplicates")
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), folder)
-    dropped = staged(groups.where("doc_id <> component_id").select("doc_id"), folder, "dropped")
+    """Keep one document, that with the smallest id, of each group of near-duplicates.
+
+    Documents are told apart by id and text together, so texts that share an id
+    are judged on their own, and of equal rows one stays.
+    """
+    folder, row = run_dir(spark, "corpus_near_duplicates"), free_name(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = staged(simhash.near_duplicates(rows.select(row, "text"), folder, row), folder, "groups_by_row")
+    known = rows.select(row, "doc_id").distinct().join(groups.select(row, F.col("component_id").alias("group")).distinct(), row)
+    first = known.groupBy("group").agg(F.min(F.struct("doc_id", row))[row].alias("first"))
+    dropped = staged(known.join(first, "group").where(F.col(row) != F.col("first")).select(row), folder, "dropped")
     # A shuffled hash join at every size: documents move once and are never sorted.
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    kept = rows.join(with_room(dropped, row).hint("shuffle_hash"), row, "left_anti")
+    repeated = groups.groupBy(row).count().where("count > 1")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates([row])).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
