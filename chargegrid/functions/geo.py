@@ -162,10 +162,13 @@ CALIFORNIA_ALBERS = AlbersConic()
 
 # -------------------------------------------------------- point in polygon
 
-def _ring_test(ring: Column, px: Column, py: Column) -> Column:
-    """struct(crossings, on_edge) of a horizontal ray from (px, py) against a closed ring of (lon, lat)."""
-    segs = F.arrays_zip(F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring) - 1).alias("b"))
+def ring_edges(ring: Column) -> Column:
+    """The edges of a closed ring, each a struct of its end points ``a`` and ``b``."""
+    return F.arrays_zip(F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring) - 1).alias("b"))
 
+
+def _edge_test(edges: Column, px: Column, py: Column) -> Column:
+    """struct(crossings, on_edge) of a ray to the east from (px, py) against the edges of one ring."""
     def step(acc, s):
         x1, y1, x2, y2 = s["a"]["lon"], s["a"]["lat"], s["b"]["lon"], s["b"]["lat"]
         crosses = ((y1 > py) != (y2 > py)) & (px < F.try_divide((x2 - x1) * (py - y1), y2 - y1) + x1)
@@ -178,15 +181,16 @@ def _ring_test(ring: Column, px: Column, py: Column) -> Column:
         )
 
     init = F.struct(F.lit(0).alias("crossings"), F.lit(False).alias("on_edge"))
-    return F.aggregate(segs, init, step)
+    return F.aggregate(edges, init, step)
 
 
-def point_in_polygon(rings: Column, px: Column, py: Column) -> Column:
+def point_in_edges(rings: Column, px: Column, py: Column) -> Column:
     """True when (px, py) is inside the first ring and in no later ring; edges count as outside.
 
-    ``rings`` is array<array<struct<lon, lat>>> with closed rings. Even-odd rule per ring.
+    ``rings`` holds the edges of each ring, of which those may be missing that a
+    ray to the east from the point cannot meet. Even-odd rule per ring.
     """
-    tests = F.transform(rings, lambda r: _ring_test(r, px, py))
+    tests = F.transform(rings, lambda r: _edge_test(r, px, py))
     any_edge = F.exists(tests, lambda t: t["on_edge"])
     in_outer = (F.get(tests, 0)["crossings"] % 2) == 1
     in_hole = F.exists(F.slice(tests, 2, F.greatest(F.size(tests) - 1, F.lit(1))), lambda t: (t["crossings"] % 2) == 1)
@@ -194,6 +198,11 @@ def point_in_polygon(rings: Column, px: Column, py: Column) -> Column:
     return in_outer & ~in_hole & ~any_edge
 
 
+def point_in_polygon(rings: Column, px: Column, py: Column) -> Column:
+    """``point_in_edges`` for whole closed rings: ``rings`` is array<array<struct<lon, lat>>>."""
+    return point_in_edges(F.transform(rings, ring_edges), px, py)
+
+
 def point_in_rings_py(rings, px: float, py: float) -> bool:
     """Plain-Python version of ``point_in_polygon`` for checks on small inputs."""
     def ring(r):

@@ -29,10 +29,20 @@ def round_half_up(col: Column, places: int = 2) -> Column:
     return F.round(col.cast(EXACT), places).cast("double")
 
 
+def quotient_half_up(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """numerator / denominator rounded half up once, in whole numbers; null when the denominator is 0.
+
+    The numerator may have up to 20 digits before the point and 10 after it.
+    """
+    top = F.abs(numerator.cast("decimal(30,10)")) * F.lit(2 * 10**places).cast("decimal(6,0)")
+    bottom = F.nullif(denominator.cast("decimal(18,0)"), F.lit(0).cast("decimal(18,0)"))
+    whole = F.call_function("div", top + bottom, bottom * F.lit(2).cast("decimal(1,0)"))
+    return F.when(numerator < 0, -whole).otherwise(whole) / F.lit(10.0**places)
+
+
 def ratio_pct(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """100 * numerator / denominator, rounded half up; 0 when the denominator is 0."""
-    value = F.try_divide(numerator.cast(EXACT) * F.lit(100), denominator.cast(EXACT))
-    return F.coalesce(round_half_up(value, places), F.lit(0.0))
+    """100 * numerator / denominator of two counts, rounded half up; 0 when the denominator is 0."""
+    return F.coalesce(quotient_half_up(100 * numerator, denominator, places), F.lit(0.0))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

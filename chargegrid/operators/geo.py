@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.functions.geo import CALIFORNIA_ALBERS, AlbersConic, point_in_polygon
+from chargegrid.functions.geo import CALIFORNIA_ALBERS, AlbersConic, point_in_edges, ring_edges
 
 # Boundary name columns tried in order by the city name match (those present are used).
 NAME_COLUMNS = ["cdtfa_city", "cityname", "city", "name", "name_2", "city_name"]
@@ -93,26 +93,51 @@ def boundary_quality(raw: DataFrame) -> DataFrame:
     return raw.withColumn("quarantine_reason", reason)
 
 
+def boundary_cells(boundaries: DataFrame, grid_deg: float = DEFAULT_GRID_DEG) -> DataFrame:
+    """Map cells (``gy``, ``gx``) that hold part of a polygon: ``boundary_id``, and the ``edges`` that decide.
+
+    A cell that no edge comes near is inside or outside as a whole. Inside ones
+    have null ``edges``, outside ones no row. The other cells keep, by ring, the
+    edges in their own row of cells from their western side on, as a ray to the
+    east meets no others. So rings are cut up once, not copied to each cell.
+    """
+    margin = grid_deg * 1e-6  # cells overlap a little, whichever way a division rounds
+
+    def kept(test) -> Column:
+        return F.transform("edges", lambda ring: F.filter(ring, test))
+
+    def low(edge: Column, axis: str) -> Column:
+        return F.least(edge["a"][axis], edge["b"][axis])
+
+    def high(edge: Column, axis: str) -> Column:
+        return F.greatest(edge["a"][axis], edge["b"][axis])
+
+    def cells(axis: str) -> Column:
+        return F.explode(F.sequence(*[F.floor(F.col(f"{end}_{axis}") / grid_deg).cast("long") for end in ("min", "max")]))
+
+    south, west = F.col("gy") * grid_deg, F.col("gx") * grid_deg
+    rows = boundaries.select("boundary_id", F.transform("rings", ring_edges).alias("edges"), "min_lon", "max_lon", cells("lat").alias("gy")) \
+        .withColumn("edges", kept(lambda e: (high(e, "lat") >= south - margin) & (low(e, "lat") <= south + grid_deg + margin)))
+    found = rows.select("boundary_id", "edges", "gy", cells("lon").alias("gx")) \
+        .withColumn("edges", kept(lambda e: high(e, "lon") >= west - margin))
+    border = F.exists("edges", lambda ring: F.exists(ring, lambda e: low(e, "lon") <= west + grid_deg + margin))
+    inside = point_in_edges(F.col("edges"), west + grid_deg / 2, south + grid_deg / 2)
+    return found.withColumns({"border": border, "inside": inside}).where("border or inside") \
+        .select("gy", "gx", "boundary_id", F.when(F.col("border"), F.col("edges")).alias("edges"))
+
+
 def point_in_boundary(points: DataFrame, boundaries: DataFrame, grid_deg: float = DEFAULT_GRID_DEG,
                       id_col: str = "station_id", lat_col: str = "latitude", lon_col: str = "longitude") -> DataFrame:
     """(id, boundary_id): the lowest boundary_id whose polygon strictly contains the point, else null.
 
     ``boundaries`` holds rings in degrees with bounding boxes (see ``with_bbox``).
     """
-    cells = boundaries.select(
-        "boundary_id", "rings", "min_lon", "min_lat", "max_lon", "max_lat",
-        F.explode(F.sequence(F.floor(F.col("min_lat") / grid_deg).cast("long"),
-                             F.floor(F.col("max_lat") / grid_deg).cast("long"))).alias("gy"),
-    ).select("*", F.explode(F.sequence(F.floor(F.col("min_lon") / grid_deg).cast("long"),
-                                       F.floor(F.col("max_lon") / grid_deg).cast("long"))).alias("gx"))
     pts = points.select(F.col(id_col).alias("_id"), F.col(lat_col).alias("_lat"), F.col(lon_col).alias("_lon"))
     located = pts.where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull()).select(
         "*", F.floor(F.col("_lat") / grid_deg).cast("long").alias("gy"),
         F.floor(F.col("_lon") / grid_deg).cast("long").alias("gx"))
-    hits = located.join(cells, ["gy", "gx"]).where(
-        F.col("_lon").between(F.col("min_lon"), F.col("max_lon"))
-        & F.col("_lat").between(F.col("min_lat"), F.col("max_lat"))
-        & point_in_polygon(F.col("rings"), F.col("_lon"), F.col("_lat"))
+    hits = located.join(boundary_cells(boundaries, grid_deg), ["gy", "gx"]).where(
+        F.col("edges").isNull() | point_in_edges(F.col("edges"), F.col("_lon"), F.col("_lat"))
     ).groupBy("_id").agg(F.min("boundary_id").alias("boundary_id"))
     return pts.select("_id").join(hits, "_id", "left").select(F.col("_id").alias(id_col), "boundary_id")
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.functions.money import exact, exact_sum, ratio_pct, round_half_up, safe_ratio
+from chargegrid.functions.money import exact, exact_sum, quotient_half_up, ratio_pct, round_half_up, safe_ratio
 from chargegrid.sources.tables import distinct_sessions
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
@@ -120,7 +120,7 @@ WHERE session_date >= TIMESTAMP '2026-06-30 00:00:00' AND session_date < TIMESTA
 
 def _mean_half_up(col: str):
     """Exact mean of the non-null values, rounded half up; 0 when none."""
-    return F.coalesce(round_half_up(F.avg(exact(col))), F.lit(0.0))
+    return F.coalesce(quotient_half_up(F.sum(exact(col)), F.count(col)), F.lit(0.0))
 
 
 def trailing_week_metrics(sessions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
@@ -294,18 +294,22 @@ FROM d LEFT JOIN c ON d.day = c.day
 """
 
 
-def latest_sessions(sessions: DataFrame, n: int = 100) -> DataFrame:
-    """The n highest distinct session ids, rank 1 first (a top-k, not a full sort)."""
-    top = distinct_sessions(sessions).orderBy(F.col("session_id").desc()).limit(n)
-    return top.select(
-        F.row_number().over(_rank_window()).cast("int").alias("rank"),
-        "session_id", "station_id", "energy_consumed_kwh", "duration_min", "cost", "session_date",
-    )
+def _latest(sessions: DataFrame, n: int) -> DataFrame:
+    """The sessions with the n highest ids and their ``rank``, each id once.
 
+    Copies of a session share a rank, so ranks can be given before they are
+    removed. Every task then keeps its own n best ids and only those are shuffled.
+    """
+    rank = F.dense_rank().over(Window.orderBy(F.col("session_id").desc()))
+    if n > int(sessions.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark limits groups within tasks up to that rank only.
+        sessions = distinct_sessions(sessions).orderBy(F.col("session_id").desc()).limit(n)
+    return sessions.withColumn("rank", rank).where(F.col("rank") <= n).dropDuplicates(["session_id"])
 
-def _rank_window():
-    from pyspark.sql import Window
-    return Window.orderBy(F.col("session_id").desc())
+
+def latest_sessions(sessions: DataFrame, n: int = 100) -> DataFrame:
+    """The n highest distinct session ids, rank 1 first."""
+    return _latest(sessions, n).select("rank", "session_id", "station_id", "energy_consumed_kwh", "duration_min", "cost", "session_date")
 
 
 LATEST_SESSIONS_SQL = """
@@ -316,9 +320,7 @@ FROM (SELECT DISTINCT * FROM charging_sessions) ORDER BY session_id DESC LIMIT 1
 
 def energy_cost_fit(sessions: DataFrame, n: int = 1000) -> DataFrame:
     """Least-squares line of cost on energy over the n most recent sessions."""
-    recent = distinct_sessions(sessions.select("session_id", "energy_consumed_kwh", "cost")) \
-        .orderBy(F.col("session_id").desc()).limit(n) \
-        .where(F.col("energy_consumed_kwh").isNotNull() & F.col("cost").isNotNull())
+    recent = _latest(sessions.select("session_id", "energy_consumed_kwh", "cost"), n).where(F.col("energy_consumed_kwh").isNotNull() & F.col("cost").isNotNull())
     fit = recent.agg(
         F.regr_slope("cost", "energy_consumed_kwh").alias("slope"),
         F.regr_intercept("cost", "energy_consumed_kwh").alias("intercept"),

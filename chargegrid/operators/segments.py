@@ -2,9 +2,9 @@
 
 The feature matrix standardises seven station measures with population
 statistics computed in one aggregation and one-hot encodes the charger type
-against the sorted vocabulary of types. Clustering uses MLlib's KMeans from
-several seeds, keeps the lowest cost, then runs plain Lloyd steps in Spark
-until labels are stable so each station is nearest its own cluster's mean.
+against the sorted vocabulary of types. K-means runs from several starts at
+once: each step is one aggregate over the stations for all of them, and the
+steps end when no start gets a lower cost.
 The silhouette is an all-pairs statistic: it is computed block against
 block in grouped pandas functions, and only per-station sums leave a task.
 """
@@ -12,10 +12,12 @@ block in grouped pandas functions, and only per-station sums leave a task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.session import shared_root, ship_package
@@ -25,6 +27,7 @@ NUMERIC_FEATURES = ["latitude", "longitude", "total_sessions", "avg_energy", "av
 MAX_K = 4
 N_STARTS = 10
 SEED = 42
+START_POINTS = 4096  # sampled vectors among which all starts choose their first centres
 SAMPLE_POINTS = 20_000
 BLOCK_ROWS = 2048
 
@@ -78,13 +81,6 @@ def _nearest_label(centers: list[list[float]]):
     return best["i"]
 
 
-def _means(labelled: DataFrame, dim: int) -> list[list[float]]:
-    """Mean vector per label (at most MAX_K small vectors, so collecting them is bounded)."""
-    rows = labelled.groupBy("label").agg(*[F.avg(F.get("features", i)).alias(f"m{i}") for i in range(dim)]) \
-        .orderBy("label").collect()
-    return [[r[f"m{i}"] for i in range(dim)] for r in rows]
-
-
 def assign_segments(matrix: DataFrame, centers: list[list[float]]) -> DataFrame:
     """(station_id, cluster_id, centre_distance): the nearest of fitted ``centers``, the lowest label on ties."""
     nearest = F.element_at(F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers]), _nearest_label(centers) + 1)
@@ -93,43 +89,118 @@ def assign_segments(matrix: DataFrame, centers: list[list[float]]) -> DataFrame:
     return matrix.select("station_id", _nearest_label(centers).alias("cluster_id"), F.sqrt(apart).alias("centre_distance"))
 
 
+def _first_centers(sample: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
+    """Centres of each start, (starts, k, dim): sampled vectors, chosen far apart by squared distance."""
+    out = []
+    for start in range(starts):
+        rng = np.random.default_rng(seed + start)
+        chosen = [rng.integers(len(sample))]
+        near = ((sample - sample[chosen[0]]) ** 2).sum(axis=1)
+        for _ in range(1, k):
+            chosen.append(rng.choice(len(sample), p=near / near.sum()) if near.sum() > 0 else rng.integers(len(sample)))
+            near = np.minimum(near, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+        out.append(sample[chosen])
+    return np.stack(out)
+
+
+def _step(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cost of every start and the means of its clusters, in one pass over the vectors.
+
+    An empty cluster moves to a vector that is farthest from its own centre.
+    Tasks return one row for each start and cluster, so little reaches the driver.
+    """
+    starts, k, dim = centers.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, counts, costs = np.zeros((starts, k, dim)), np.zeros((starts, k), np.int64), np.zeros((starts, k))
+        apart, far = np.full((starts, k), -1.0), np.zeros((starts, k, dim))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy().reshape(len(batch), dim)
+            for start in range(starts):
+                squares = ((x[:, None] - centers[start]) ** 2).sum(axis=2)
+                label, own = squares.argmin(axis=1), squares.min(axis=1)
+                for c in np.unique(label):
+                    mine = label == c
+                    sums[start, c] += x[mine].sum(axis=0)
+                    counts[start, c] += mine.sum()
+                    costs[start, c] += own[mine].sum()
+                    if own[mine].max() > apart[start, c]:
+                        apart[start, c], far[start, c] = own[mine].max(), x[mine][own[mine].argmax()]
+        start, c = np.nonzero(counts)
+        yield pa.RecordBatch.from_pydict({"start": start, "label": c, "n": counts[start, c], "cost": costs[start, c], "sums": list(sums[start, c]),
+                                          "far": [{"apart": d, "at": v.tolist()} for d, v in zip(apart[start, c], far[start, c], strict=True)]})
+
+    rows = points.mapInArrow(run, "start long, label long, n long, cost double, sums array<double>, far struct<apart double, at array<double>>")
+    found = rows.groupBy("start", "label").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.max("far").alias("far"),
+                                               F.array(*[F.sum(F.get("sums", i)) for i in range(dim)]).alias("sums")).collect()
+    costs, means = np.zeros(starts), np.full(centers.shape, np.nan)
+    for r in found:
+        costs[r.start] += r.cost
+        means[r.start, r.label] = np.array(r.sums) / r.n
+    for start in range(starts):
+        spare = sorted((r.far for r in found if r.start == start), key=lambda f: f["apart"], reverse=True)
+        for label, vector in zip(np.flatnonzero(np.isnan(means[start, :, 0])), spare, strict=False):
+            means[start, label] = vector["at"]
+        means[start] = np.where(np.isnan(means[start]), centers[start], means[start])
+    return costs, means
+
+
+def _lloyd(points: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """The centres of the start with the lowest cost. All starts advance together until none gets better.
+
+    A start goes on only while its cost falls, so the loop ends.
+    """
+    lowest, best = np.full(len(centers), np.inf), centers.copy()
+    while True:
+        costs, means = _step(points, centers)
+        better = costs < lowest
+        lowest[better], best[better] = costs[better], centers[better]
+        if not better.any():
+            return best[lowest.argmin()]
+        centers = np.where(better[:, None, None], means, best)
+
+
+def _use_every_label(labelled: DataFrame, k: int) -> DataFrame:
+    """Give labels that no station has to stations that equal others of their cluster.
+
+    This only happens with fewer different vectors than clusters, so those stations stay as near to their new centre.
+    """
+    firsts = labelled.groupBy("label").agg(F.min("station_id").alias("station_id"))
+    used = {r.label for r in firsts.collect()}
+    spare = [c for c in range(k) if c not in used]
+    if not spare or not used:
+        return labelled
+    moved = labelled.join(firsts, "station_id", "left_anti").orderBy(F.desc("station_id")).limit(len(spare)).select("station_id").collect()
+    label = F.col("label")
+    for row, c in zip(moved, spare, strict=False):
+        label = F.when(F.col("station_id") == row.station_id, c).otherwise(label)
+    return labelled.withColumn("label", label)
+
+
 def station_clusters(matrix: DataFrame, max_k: int = MAX_K, n_starts: int = N_STARTS, seed: int = SEED) -> tuple[DataFrame, list[list[float]]]:
-    """((station_id, cluster_id), centers): k-means labels numbered by each cluster's lowest station_id."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    """((station_id, cluster_id), centers): k-means labels numbered by each cluster's lowest station_id.
 
+    Every label is used, also if there are fewer different vectors than clusters.
+    """
     shared_root(matrix.sparkSession)
-    pts = matrix.select("station_id", "features").persist()
+    ship_package(matrix.sparkSession)
+    pts = matrix.select("station_id", "features").checkpoint()
     n = pts.count()
     k = cluster_count(n, max_k)
-    dim = len(pts.first()["features"]) if n else 0
-    if k == 1 or n == 0:
+    if k == 1:
         labelled = pts.withColumn("label", F.lit(0))
     else:
-        vec = pts.select("station_id", "features", array_to_vector("features").alias("v")).persist()
-        best = None
-        for i in range(n_starts):
-            model = KMeans(k=k, seed=seed + i, maxIter=300, tol=0.0, featuresCol="v").fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        labelled = best[1].transform(vec).select("station_id", "features", F.col("prediction").alias("label"))
-        vec.unpersist()
-        # Lloyd steps until stable: each station ends nearest the mean of its own cluster.
-        while True:
-            labelled = labelled.checkpoint()
-            centers = _means(labelled, dim)
-            relabel = labelled.withColumn("_new", _nearest_label(centers))
-            changed = relabel.where(F.col("_new") != F.col("label")).limit(1).count()
-            if changed == 0:
-                break
-            labelled = relabel.select("station_id", "features", F.col("_new").alias("label"))
-    first = labelled.groupBy("label").agg(F.min("station_id").alias("_first"))
-    order = first.select("label", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("cluster_id"))
-    out = labelled.join(order, "label").select("station_id", "cluster_id", "features").persist()
-    centers = _means(out.withColumnRenamed("cluster_id", "label"), dim) if dim else []
-    pts.unpersist()
-    return out.select("station_id", "cluster_id"), centers
+        sample = pts.select("features").distinct().orderBy(F.xxhash64("features")).limit(START_POINTS).collect()
+        starts = _first_centers(np.array([r.features for r in sample], float), k, n_starts, seed)
+        labelled = pts.withColumn("label", _nearest_label(_lloyd(pts.select("features"), starts).tolist()))
+        labelled = _use_every_label(labelled.checkpoint(), k)
+    clusters = labelled.groupBy("label").agg(F.min("station_id").alias("first"), *[
+        F.avg(F.get("features", i)).alias(f"m{i}") for i in range(len(pts.first()["features"]) if n else 0)]).collect()
+    clusters.sort(key=lambda r: r["first"])
+    number = F.lit(0)
+    for i, r in enumerate(clusters):
+        number = F.when(F.col("label") == r.label, i).otherwise(number)
+    return labelled.select("station_id", number.cast("int").alias("cluster_id")), [list(r[2:]) for r in clusters]
 
 
 def _block_sums(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -53,12 +53,11 @@ def conform_stations(raw: DataFrame) -> DataFrame:
 def split_station_keys(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantine): exact repeats collapse; null or conflicting station_ids are quarantined."""
     distinct = stations.dropDuplicates()
-    versions = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
-    tagged = distinct.withColumn("_versions", versions)
-    reason = F.when(F.col("station_id").isNull(), F.lit("null_station_id")) \
-        .when(F.col("_versions") > 1, F.lit("conflicting_station_id"))
-    tagged = tagged.withColumn("reason", reason).drop("_versions")
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    keyed = distinct.where(F.col("station_id").isNotNull()).withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("station_id")))
+    conflicting = keyed.where(F.col("_versions") > 1).drop("_versions").withColumn("reason", F.lit("conflicting_station_id"))
+    # Rows without a key never meet in a window, however many there are.
+    unkeyed = distinct.where(F.col("station_id").isNull()).withColumn("reason", F.lit("null_station_id"))
+    return keyed.where(F.col("_versions") == 1).drop("_versions"), unkeyed.unionByName(conflicting)
 
 
 def station_ingest(spark: SparkSession, raw_path: str, out_dir: str, fmt: str | None = None) -> DataFrame:
