@@ -139,7 +139,8 @@ def dedup_lines(docs: DataFrame, folder: str, key: str = "doc_id", removed: str
     repeats = staged(repeated_chunks(docs, folder, key).select(F.col(key).alias(f"{removed}_key"), line.alias("line"))
                      .groupBy(f"{removed}_key").agg(F.collect_set("line").alias(f"{removed}_at")), folder, "repeats")
     at = F.col(f"{removed}_at")  # only texts that have it go to Python
-    cut = F.when(at.isNotNull(), F.arrow_udf(_cut, "string")(F.when(at.isNotNull(), docs["text"].cast("string")), at)).otherwise(docs["text"])
+    once = F.arrow_udf(_cut, "string").asNondeterministic()  # else Spark cuts again for every later filter on the text
+    cut = F.when(at.isNotNull(), once(F.when(at.isNotNull(), docs["text"].cast("string")), at)).otherwise(docs["text"])
     # A shuffled hash join at every size: documents move once and are never sorted, whether few or many hold repeats.
     repeats = with_room(repeats, f"{removed}_key", F.size(at))
     return (docs.join(repeats.hint("shuffle_hash"), docs[key] == repeats[f"{removed}_key"], "left")
