@@ -204,30 +204,37 @@ def station_clusters(matrix: DataFrame, max_k: int = MAX_K, n_starts: int = N_ST
 
 
 def _block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per scored station of one block pair: distance sums and counts to each reference cluster."""
-    scored = pdf[pdf["side"] == 0]
-    ref = pdf[pdf["side"] == 1]
+    """Distance sums and counts to each cluster for the stations of one block pair.
+
+    A pair of blocks that both need scores is measured once and credited to both sides.
+    """
+    scored, ref = (pdf[pdf["side"] == side] for side in (0, 1))
     cols = ["station_id", "label", "cluster", "dist_sum", "n"]
     if scored.empty or ref.empty:
         return pd.DataFrame(columns=cols)
-    A = np.stack(scored["features"].to_numpy())
-    Bm = np.stack(ref["features"].to_numpy())
-    sid_a = scored["station_id"].to_numpy()
-    sid_b = ref["station_id"].to_numpy()
-    lab_b = ref["label"].to_numpy()
-    clusters = np.unique(lab_b)
-    onehot = (lab_b[:, None] == clusters[None, :]).astype(np.float64)
-    out = []
-    for s in range(0, A.shape[0], 256):
-        a = A[s:s + 256]
-        d = np.sqrt(((a[:, None, :] - Bm[None, :, :]) ** 2).sum(axis=2))
-        same = sid_a[s:s + 256, None] == sid_b[None, :]
-        d[same] = 0.0
-        sums = d @ onehot
-        counts = (~same).astype(np.float64) @ onehot
-        for ci, c in enumerate(clusters):
-            out.append(pd.DataFrame({"station_id": sid_a[s:s + 256], "label": scored["label"].to_numpy()[s:s + 256],
-                                     "cluster": c, "dist_sum": sums[:, ci], "n": counts[:, ci].astype(np.int64)}))
+    points, others = (np.stack(x["features"].to_numpy()) for x in (scored, ref))
+    ids, other_ids = scored["station_id"].to_numpy(), ref["station_id"].to_numpy()
+    labels, other_labels = scored["label"].to_numpy(), ref["label"].to_numpy()
+    both = bool(pdf["both"].iloc[0])
+    own, other = np.unique(labels), np.unique(other_labels)
+    back, back_n, out = np.zeros((len(ref), len(own))), np.zeros((len(ref), len(own))), []
+
+    def credit(ids: np.ndarray, labels: np.ndarray, clusters: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> None:
+        for i, c in enumerate(clusters):
+            out.append(pd.DataFrame({"station_id": ids, "label": labels, "cluster": c, "dist_sum": sums[:, i], "n": counts[:, i].astype(np.int64)}))
+
+    for at in range(0, len(points), 256):
+        part = slice(at, at + 256)
+        apart = np.sqrt(((points[part, None, :] - others[None, :, :]) ** 2).sum(axis=2))
+        same = ids[part, None] == other_ids[None, :]
+        apart[same] = 0.0
+        columns, rows = (other_labels[:, None] == other).astype(float), (labels[part, None] == own).astype(float)
+        credit(ids[part], labels[part], other, apart @ columns, ~same @ columns)
+        if both:
+            back += apart.T @ rows
+            back_n += (~same).T @ rows
+    if both:
+        credit(other_ids, other_labels, own, back, back_n)
     return pd.concat(out, ignore_index=True)[cols]
 
 
@@ -257,11 +264,14 @@ def silhouette(matrix: DataFrame, labels: DataFrame, sample_points: int | None =
     def blk(nb):
         return F.pmod(F.xxhash64("station_id"), F.lit(nb)).cast("int")
 
+    whole = m == n
+    others = F.sequence(F.col("i") if whole else F.lit(0), F.lit(br - 1))  # with all stations scored, a pair of blocks meets once
     s_side = scored.select("station_id", "label", "features", blk(bs).alias("i"), F.lit(0).alias("side")) \
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("j"))
+        .select("*", F.explode(others).alias("j"))
+    askers = F.sequence(F.lit(0), F.col("j") if whole else F.lit(bs - 1))
     r_side = pts.select("station_id", "label", "features", blk(br).alias("j"), F.lit(1).alias("side")) \
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(bs - 1))).alias("i"))
-    both = s_side.unionByName(r_side)
+        .select("*", F.explode(askers).alias("i"))
+    both = s_side.unionByName(r_side).withColumn("both", F.lit(whole) & (F.col("i") != F.col("j")))
     sums = both.groupBy("i", "j").applyInPandas(
         _block_sums, "station_id long, label int, cluster int, dist_sum double, n long")
     per = sums.groupBy("station_id", "label", "cluster").agg(F.sum("dist_sum").alias("d"), F.sum("n").alias("c"))
