@@ -1,24 +1,32 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-A 64-bit code is cut into four segments of 16 bits with an index each. A query
-looks up all segment values within a radius, from 0 upwards. After radius r
-every code at distance 4 * (r + 1) - 1 or less has been seen, because one of its
-segments differs in at most r bits. The search stops once the k-th smallest
-verified distance is covered in this way, so its answer is exact, ties included.
+A 64-bit code is cut into four segments of 16 bits, and an index lists all codes
+by the value of each. Searches look up segment values within a radius, from 0
+upwards. After radius r every code at distance 4 * (r + 1) - 1 or less has been
+seen, because one of its segments differs in at most r bits. A search stops once
+its k-th smallest verified distance is covered in this way, so its answer is
+exact, ties included.
+
+The index is dealt out by segment and by the upper bits of its value, which make
+a bucket. At each radius a search visits only buckets that can hold a value it
+looks up, and reads only the codes that have such a value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargegrid.llm.staging import staged
+
 SEGMENTS, WIDTH = 4, 16
-CODES_PER_BLOCK, QUERIES_PER_BLOCK = 1 << 20, 1 << 16
+UPPER, LOWER = 6, 10  # bits of a segment's value that choose its bucket, and the others
+CODES_PER_BLOCK, SEARCHES_PER_BLOCK = 1 << 20, 1 << 18
+PAIRS_AT_ONCE = 1 << 21
 
 
 def sign_code(vector: Column) -> Column:
@@ -32,59 +40,93 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 64, wide).when(~F.exists(vector, lambda x: x.isNull() | F.isnan(x)), bits)
 
 
-@lru_cache(1)
-def _flips() -> list[np.ndarray]:
-    """All segment differences by their number of bits."""
-    values = np.arange(1 << WIDTH)
-    weight = np.bitwise_count(values)
-    return [values[weight == r] for r in range(WIDTH + 1)]
-
-
-class SegmentIndex:
-    """The codes of one block, with an index for each segment."""
-
-    def __init__(self, ids: np.ndarray, codes: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.codes = ids[order], codes[order].view(np.uint64)
-        self.repeated = bool((self.ids[1:] == self.ids[:-1]).any())
-        self.tables = []
-        for s in range(SEGMENTS):
-            values = self._segment(self.codes, s)
-            places = np.argsort(values, kind="stable")
-            self.tables.append((places, np.searchsorted(values[places], np.arange((1 << WIDTH) + 1))))
-
-    @staticmethod
-    def _segment(codes: np.ndarray, s: int) -> np.ndarray:
-        return (codes >> np.uint64(s * WIDTH) & np.uint64((1 << WIDTH) - 1)).astype(np.int64)
-
-    def nearest(self, query: int, code: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the ``k`` codes nearest to ``code``, by distance and id, without ``query`` itself."""
-        seen = np.zeros(len(self.ids), bool)
-        found, distance = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for radius, flips in enumerate(_flips()):
-            near = np.zeros(len(self.ids), bool)
-            for s, (places, starts) in enumerate(self.tables):
-                values = int(self._segment(np.array([code]), s)[0]) ^ flips
-                first, sizes = starts[values], starts[values + 1] - starts[values]
-                first, sizes = first[sizes > 0], sizes[sizes > 0]
-                if len(sizes):
-                    near[places[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]] = True
-            new = np.flatnonzero(near & ~seen)
-            seen |= near
-            new = new[self.ids[new] != query]
-            found = np.concatenate([found, new])
-            distance = np.concatenate([distance, np.bitwise_count(self.codes[new] ^ code).astype(np.int64)])
-            best = np.lexsort((found, distance))
-            if self.repeated:  # an id counts once, with its nearest code
-                best = best[np.sort(np.unique(self.ids[found[best]], return_index=True)[1])]
-            best = best[:k]
-            found, distance = found[best], distance[best]
-            if len(found) == k and distance[-1] <= SEGMENTS * (radius + 1) - 1:
-                break
-        return self.ids[found], distance
-
-
-def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def _with_bits(width: int) -> list[np.ndarray]:
+    """All numbers of ``width`` bits by how many of them are set."""
+    values = np.arange(1 << width)
+    return [values[np.bitwise_count(values) == n] for n in range(width + 1)]
+
+
+def _runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut consecutive items into runs with a total size of about ``most``; an item larger than that has its own."""
+    part = np.cumsum(sizes) // most
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    return (slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True))
+
+
+def _nearest(owner: np.ndarray, distance: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of each owner's ``k`` nearest different ids, ties by id."""
+    by_id = np.lexsort((distance, ids, owner))
+    fresh = np.diff(owner[by_id], prepend=-1) != 0
+    fresh[1:] |= np.diff(ids[by_id]) != 0
+    at = by_id[fresh]
+    at = at[np.lexsort((ids[at], distance[at], owner[at]))]
+    starts = np.flatnonzero(np.diff(owner[at], prepend=-1))
+    return at[np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at)))) < k]
+
+
+def _look_up(cell: pa.Table, bucket: int, radius: int, k: int) -> pa.Table:
+    """For each search in a part of a bucket, its nearest codes whose segment differs in exactly ``radius`` bits."""
+    asks, codes, ids = (cell[c].to_numpy() for c in ("asks", "code", "id"))
+    segment, upper = divmod(bucket, 1 << UPPER)
+    wanted, limit = codes[asks].view(np.uint64), ids[asks]  # a search has its largest useful distance for an id
+    codes, ids = codes[~asks].view(np.uint64), ids[~asks]
+
+    def value(of: np.ndarray) -> np.ndarray:
+        return (of >> np.uint64(segment * WIDTH)).astype(np.int64) & ((1 << WIDTH) - 1)
+
+    lower = value(codes) & ((1 << LOWER) - 1)
+    order = np.argsort(lower, kind="stable")
+    codes, ids = codes[order], ids[order]
+    starts = np.searchsorted(lower[order], np.arange((1 << LOWER) + 1))
+    left = radius - np.bitwise_count(value(wanted) >> LOWER ^ upper).astype(np.int64)  # bits to flip in the lower part
+    out = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for bits, flips in enumerate(_with_bits(LOWER)):
+        those = np.flatnonzero(left == bits)
+        for at in range(0, len(those), PAIRS_AT_ONCE // len(flips)):
+            part = those[at:at + PAIRS_AT_ONCE // len(flips)]
+            looked = (value(wanted[part]) & ((1 << LOWER) - 1))[:, None] ^ flips
+            sizes = starts[looked + 1] - starts[looked]
+            for run in _runs(sizes.sum(axis=1), PAIRS_AT_ONCE):
+                n, first = sizes[run].ravel(), starts[looked[run]].ravel()
+                place = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                owner = np.repeat(part[run], sizes[run].sum(axis=1))
+                distance = np.bitwise_count(codes[place] ^ wanted[owner]).astype(np.int64)
+                useful = np.flatnonzero((distance <= limit[owner]) & (distance >= SEGMENTS * radius))  # nearer ones were seen before
+                owner, place, distance = owner[useful], place[useful], distance[useful]
+                best = _nearest(owner, distance, ids[place], k)
+                out.append((wanted[owner[best]], ids[place[best]], distance[best]))
+    found, near, distance = (np.concatenate(x) for x in zip(*out, strict=True))
+    return pa.table({"code": found.view(np.int64), "id": near, "distance": distance})
+
+
+def _search(index: DataFrame, crowds: DataFrame, searches: DataFrame, radius: int, k: int) -> DataFrame:
+    """What the open ``searches`` find at one radius: ``code``, ``id`` and ``distance``, some of them repeatedly."""
+    buckets = []
+    for segment in range(SEGMENTS):
+        upper = F.shiftrightunsigned("code", segment * WIDTH + LOWER).bitwiseAND(F.lit((1 << UPPER) - 1))
+        buckets += [(upper.bitwiseXOR(F.lit(int(flip))) + (segment << UPPER)).cast("int")
+                    for bits, flips in enumerate(_with_bits(UPPER)) if radius - LOWER <= bits <= radius for flip in flips]
+    asks = searches.select("code", "limit", F.explode(F.array(*buckets)).alias("bucket"))
+    groups = asks.groupBy("bucket").agg(F.ceil(F.count("*") / SEARCHES_PER_BLOCK).cast("int").alias("groups")).join(crowds, "bucket")
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def part(n: str) -> Column:
+        return F.pmod(F.xxhash64("code"), F.col(n)).cast("int")
+
+    asking = asks.join(groups, "bucket").select(
+        "bucket", each("blocks").alias("block"), part("groups").alias("group"), F.lit(True).alias("asks"), "code", F.col("limit").alias("id"))
+    asked = index.join(groups, "bucket").select(
+        "bucket", part("blocks").alias("block"), each("groups").alias("group"), F.lit(False).alias("asks"), "code", "id")
+
+    def look_up(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        return _look_up(cell, key[0].as_py(), radius, k)
+
+    return asking.unionByName(asked).groupBy("bucket", "block", "group").applyInArrow(look_up, "code long, id long, distance long")
+
+
+def nearest_codes(codes: DataFrame, queries: DataFrame, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` codes nearest to each query in Hamming distance, ties by id.
 
     Both tables have long columns ``id`` and ``code``; rows with a null are left
@@ -93,33 +135,33 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     Repeated rows count once. If an id has several codes, on either side, its
     distance is that of the nearest ones, and it still takes one rank only.
 
-    Codes and queries are dealt into blocks of bounded size. Every block of
-    queries meets every block of codes in a task of its own, which returns at
-    most ``k`` rows a query; the best of those are the answer.
+    Queries with equal codes share one search. Of equal codes only the ``k + 1``
+    smallest ids are kept, since no answer can hold another one.
     """
     codes, queries = (t.select(F.col("id").cast("long").alias("id"), "code").dropna().distinct() for t in (codes, queries))
-    cores = codes.sparkSession.sparkContext.defaultParallelism
-    code_blocks = codes.count() // CODES_PER_BLOCK + 1
-    query_blocks = max(cores, queries.count() // QUERIES_PER_BLOCK + 1)
-
-    def dealt(table: DataFrame, own: int, others: int, query: bool) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.lit(own)).cast("int")
-        meets = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        return table.select("id", "code", F.lit(query).alias("query"), block.alias("own"), meets.alias("other")).select(
-            F.when(F.col("query"), F.col("own") * code_blocks + F.col("other")).otherwise(F.col("other") * code_blocks + F.col("own")).alias("cell"),
-            "query", "id", "code")
-
-    def search(cell: pa.Table) -> pa.Table:
-        asks = cell["query"].to_numpy()
-        ids, values = cell["id"].to_numpy(), cell["code"].to_numpy()
-        index, out = SegmentIndex(ids[~asks], values[~asks]), []
-        for query, code in zip(ids[asks], values[asks].view(np.uint64), strict=True):
-            near, distance = index.nearest(query, code, k)
-            out.append((np.full(len(near), query), near, distance))
-        columns = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*out, strict=True)) if out else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "id", "distance"), columns, strict=True)))
-
-    cells = dealt(codes, code_blocks, query_blocks, False).unionByName(dealt(queries, query_blocks, code_blocks, True))
-    near = cells.groupBy("cell").applyInArrow(search, "query_id long, id long, distance long").groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
-    return near.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "id", F.col("distance").cast("int").alias("distance"))
+    most = k + 1  # a search may find the query itself
+    smallest = F.row_number().over(Window.partitionBy("code").orderBy("id"))
+    kept = codes.withColumn("place", smallest).where(F.col("place") <= most).drop("place")
+    buckets = F.array(*[(F.shiftrightunsigned("code", s * WIDTH + LOWER).bitwiseAND(F.lit((1 << UPPER) - 1)) + (s << UPPER)).cast("int")
+                        for s in range(SEGMENTS)])
+    index = staged(kept.select("id", "code", F.explode(buckets).alias("bucket")), folder, "index")
+    crowds = staged(index.groupBy("bucket").agg(F.ceil(F.count("*") / CODES_PER_BLOCK).cast("int").alias("blocks")), folder, "crowds")
+    asked = staged(queries, folder, "queries")
+    ids = index.select("id").distinct().limit(most).count()  # a search that has found so many can be judged complete
+    searches, best = asked.select("code").distinct().withColumn("limit", F.lit(SEGMENTS * WIDTH).cast("long")), None
+    for radius in range(WIDTH + 1):
+        found = _search(index, crowds, searches, radius, most)
+        found = (found if best is None else best.unionByName(found)).groupBy("code", "id").agg(F.min("distance").alias("distance"))
+        rank = F.row_number().over(Window.partitionBy("code").orderBy("distance", "id"))
+        best = staged(found.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank"), folder, f"best_{radius}")
+        reached = best.groupBy("code").agg(F.count("*").alias("n"), F.max("distance").alias("farthest"))
+        full = F.col("n") >= ids
+        covered = full & (F.col("farthest") < SEGMENTS * (radius + 1))
+        searches = staged(searches.select("code").join(reached, "code", "left").where(~F.coalesce(covered, F.lit(False))).select(
+            "code", F.when(full, F.col("farthest")).otherwise(SEGMENTS * WIDTH).cast("long").alias("limit")), folder, f"open_{radius}")
+        if searches.isEmpty():
+            break
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
+    near = (asked.withColumnRenamed("id", "query_id").join(best, "code").where("id <> query_id")
+            .groupBy("query_id", "id").agg(F.min("distance").alias("distance")))
+    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", F.col("distance").cast("int").alias("distance"))

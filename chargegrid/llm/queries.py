@@ -73,7 +73,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the ten others whose sign codes differ in the fewest bits."""
     codes = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), hamming.sign_code(F.col("embedding")).alias("code"))
-    near = hamming.nearest_codes(codes, codes.where(F.col("id") % QUERY_EVERY == 0))
+    near = hamming.nearest_codes(codes, codes.where(F.col("id") % QUERY_EVERY == 0), run_dir(spark, "nearest_embedding_codes"))
     return near.select(F.col("query_id").alias("vec_id"), "rank", F.col("id").alias("neighbour_id"), "distance")
 
 

@@ -66,27 +66,27 @@ def test_shards_are_even_and_repeatable(spark, folder):
     assert sharding.shard_rows(rows.where("false"), ["id"], 7, f"{folder}/c").count() == 0
 
 
-def test_nearest_codes_match_brute_force(spark):
+def test_nearest_codes_match_brute_force(spark, folder):
     rng = random.Random(2)
     codes = {i: rng.getrandbits(64) for i in range(400)}
     for i in range(100, 160):
         codes[i] = codes[7] ^ (1 << rng.randrange(62)) * (i % 3)
     table = spark.createDataFrame([(i, c - (1 << 64) if c >> 63 else c) for i, c in codes.items()] + [(900, None)], "id long, code long")
-    got = hamming.nearest_codes(table, table.where("id % 20 = 0"), 10).collect()
+    got = hamming.nearest_codes(table, table.where("id % 20 = 0"), folder, 10).collect()
     for q in range(0, 400, 20):
         want = sorted(((codes[q] ^ c).bit_count(), i) for i, c in codes.items() if i != q)[:10]
         assert [(r.distance, r.id) for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == want
     few = table.where("id < 3")
-    assert hamming.nearest_codes(few, few, 10).count() == 6
-    assert hamming.nearest_codes(table.where("false"), table.where("false"), 10).count() == 0
+    assert hamming.nearest_codes(few, few, f"{folder}/few", 10).count() == 6
+    assert hamming.nearest_codes(table.where("false"), table.where("false"), f"{folder}/none", 10).count() == 0
 
 
-def test_repeated_ids_take_one_rank(spark):
+def test_repeated_ids_take_one_rank(spark, folder):
     rng = random.Random(3)
     rows = [(i, rng.getrandbits(63)) for i in range(200)]
     rows += rows[:40] * 2 + [(i, rng.getrandbits(63)) for i in range(0, 200, 3)]
     table = spark.createDataFrame(rows, "id long, code long")
-    got = hamming.nearest_codes(table, table.where("id % 20 = 0"), 10).collect()
+    got = hamming.nearest_codes(table, table.where("id % 20 = 0"), folder, 10).collect()
     for q in range(0, 200, 20):
         nearest = {i: min((a ^ b).bit_count() for x, a in rows if x == q for y, b in rows if y == i) for i in range(200) if i != q}
         want = sorted((d, i) for i, d in nearest.items())[:10]
