@@ -22,6 +22,7 @@ from chargegrid.llm.staging import staged
 
 ID_BYTES = 2
 BLOCK_TOKENS = 1 << 22
+BLOCKS_PER_TASK = 64
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int, key: str = "doc_id") -> DataFrame:
@@ -77,7 +78,9 @@ def document_tokens(spark: SparkSession, files: DataFrame, folder: str, end: int
                                                  ["path", "start", "stop", "ends"])
 
     blocks = staged(files.select("path").mapInArrow(lengths, "path string, start long"), folder, "blocks")
-    found = staged(blocks.repartition(max(1, blocks.count()), "path", "start")
+    n = blocks.count()
+    tasks = max(1, n // BLOCKS_PER_TASK, min(n, spark.sparkContext.defaultParallelism))
+    found = staged(blocks.repartition(tasks, "path", "start")
                    .mapInArrow(separators, "path string, start long, stop long, ends array<long>"), folder, "separators")
     order = Window.partitionBy("path").orderBy("start")
     before = order.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,14 +4,13 @@ Unit vectors at cosine c are sqrt(2 - 2c) apart. Sampled pivots cut the vectors
 of a label into cells, each vector living in the cell of its nearest pivot. By
 the triangle inequality a vector can only have partners in another cell if it
 lies close enough to the border between the two, so it visits just those cells.
-Residents and visitors of a cell are cut into blocks of bounded size, and each
-pair of blocks is joined on its own as a product of matrices.
+Cells that are still large are cut again by pivots of their own, as long as that
+saves work. What remains is cut into blocks of bounded size, and each pair of
+blocks is joined on its own as a product of matrices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 from chargegrid.llm.components import components
 from chargegrid.llm.staging import staged
 
-CELL_ROWS, MAX_PIVOTS = 2048, 4096
+CELL_ROWS, PIVOTS = 2048, 64
+PLACED_ROWS = 1 << 14  # vectors compared with the pivots of their cell in one task
 SLACK = 1e-9  # rounding of distances to borders
 
 
@@ -74,72 +74,102 @@ def near_vectors(vectors: DataFrame, folder: str, cosine: float = 0.98) -> DataF
         rows["vec_id"], F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == rows["vec_id"]).alias("kept"))
 
 
+CELL = ["label", "length", "path"]
+
+
 def _in_cells(nodes: DataFrame, folder: str, reach: float) -> DataFrame:
-    """Copies of the vectors for each cell in which they live or visit.
-
-    Returns ``cell`` (label, length, cell, block and guest), ``visitor``, ``id``,
-    ``copies`` and ``embedding``. A cell's residents are cut into blocks, and so
-    are its visitors, numbered after them. Each block of residents meets itself
-    (``guest`` equals ``block``) and every block numbered after it, whose vectors
-    are then marked as visitors. So two vectors meet once in a cell, and no group
-    holds more than two blocks, however many vectors live in a cell or visit it.
-    There are at most about ``MAX_PIVOTS`` pivots, whatever the number of rows.
+    """Copies of the vectors for each pair of blocks in which they meet others.
+
+    Returns ``cell`` (label, length, path, block and guest), ``visitor``,
+    ``visits``, ``id``, ``copies`` and ``embedding``. A cell's residents are cut
+    into blocks, and so are its visitors, numbered after them. Each block of
+    residents meets itself (``guest`` equals ``block``) and every block numbered
+    after it, whose vectors are then marked as visitors. So no group holds more
+    than two blocks, however many vectors live in a cell or visit it.
+
+    ``visits`` has a bit for each level of cells on which the vector is a
+    visitor. Two vectors that share such a bit meet elsewhere as well, where one
+    of them lives, and count only there.
     """
-    kind = [F.col("label"), F.size("embedding").alias("length")]
-    sizes = nodes.groupBy(*kind).count()
-    least = max(CELL_ROWS, nodes.count() // MAX_PIVOTS)
-    large = staged(sizes.where(F.col("count") > least), folder, "large")
-    chosen = (nodes.withColumn("length", F.size("embedding")).join(large, ["label", "length"])
-              .where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (1 << 30) // least)
-              .select("label", "length", "embedding").toArrow())
-    pivots: dict[tuple, np.ndarray] = {}
-    keys = list(zip(chosen["label"].to_pylist(), chosen["length"].to_pylist(), strict=True))
-    for k in set(keys):
-        pivots[k] = _matrix(chosen["embedding"].combine_chunks().take(pa.array([i for i, x in enumerate(keys) if x == k])))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            homes, visits = np.zeros(len(batch), np.int32), [[] for _ in range(len(batch))]
-            own = list(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True))
-            for k in set(own) & set(pivots):
-                at = np.array([i for i, x in enumerate(own) if x == k])
-                points = pivots[k]
-                near = _matrix(batch.column(4).take(pa.array(at))) @ points.T
-                home = near.argmax(axis=1)
-                apart = np.sqrt(np.maximum(0, 2 - 2 * points @ points.T))[home]
-                # Distance to the border between two cells: (cos to own pivot - cos to other pivot) / distance of the pivots.
-                close = near.max(axis=1, keepdims=True) - near <= (reach + SLACK) * apart + SLACK
-                close &= np.arange(len(points)) > home[:, None]  # the lower cell's vectors visit the higher cell
-                homes[at] = home
-                for i, x in zip(at.tolist(), close, strict=True):
-                    visits[i] = np.flatnonzero(x).tolist()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(homes), pa.array(visits, pa.list_(pa.int32()))],
-                                             ["id", "label", "length", "copies", "embedding", "home", "visits"])
-
-    kind_of = dict(nodes.dtypes)["label"]
-    placed = staged(nodes.select("id", *kind, "copies", "embedding").mapInArrow(
-        place, f"id long, label {kind_of}, length int, copies long, embedding array<double>, home int, visits array<int>"), folder, "placed")
-    stays = placed.withColumn("cell", F.explode(F.concat(F.array("home"), "visits")))
-    resident = F.col("cell") == F.col("home")
+    members = staged(nodes.select("label", F.size("embedding").alias("length"), F.lit("").alias("path"), F.lit(True).alias("resident"),
+                                  F.lit(0).cast("long").alias("visits"), "id", "copies", "embedding"), folder, "members")
+    settled, level = [], 0
+    while True:
+        sizes = members.groupBy(*CELL).agg(F.count("*").alias("size")).where(F.col("size") > 2 * CELL_ROWS)
+        large = staged(sizes, folder, f"crowded_{level}")
+        if large.isEmpty():
+            break
+        placed = staged(_placed(members, large, level, reach), folder, f"placed_{level}")
+        # A cut is kept if it halves the pairs to compare and at most doubles the vectors; so the cuts come to an end.
+        parts = placed.select(*CELL, F.explode(F.concat(F.array("home"), "others")).alias("part")).groupBy(*CELL, "part").agg(
+            F.count("*").cast("double").alias("n"))
+        cut = staged(parts.groupBy(*CELL).agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("pairs")).join(large, CELL)
+                     .where("2 * pairs <= double(size) * size and all <= 2 * size").select(*CELL), folder, f"cut_{level}")
+        settled.append(members.join(cut, CELL, "left_anti"))
+        home = F.col("part") == F.col("home")
+        inner = placed.join(cut, CELL, "left_semi").withColumn("part", F.explode(F.concat(F.array("home"), "others")))
+        members = staged(inner.select("label", "length", F.concat_ws(".", "path", "part").alias("path"), home.alias("resident"),
+                                      F.when(home, F.col("visits")).otherwise(F.col("visits").bitwiseOR(F.lit(1 << level))).alias("visits"),
+                                      "id", "copies", "embedding"), folder, f"members_{level}")
+        level += 1
+    for other in settled:
+        members = members.unionByName(other)
+    return _in_blocks(members, folder)
+
+
+def _placed(members: DataFrame, large: DataFrame, level: int, reach: float) -> DataFrame:
+    """The vectors of large cells with the part of the cell in which each lives (``home``) and those that it visits (``others``)."""
+    dealt = F.pmod(F.xxhash64("id", F.lit(level)), F.lit(1 << 30))
+    inside = members.join(large.withColumn("blocks", F.ceil(F.col("size") / PLACED_ROWS).cast("int")), CELL)
+    pivot = dealt * F.col("size") < F.least(F.lit(PIVOTS), F.ceil(2 * F.col("size") / CELL_ROWS)) * F.lit(1 << 30)
+    pivots = inside.where(pivot).withColumns({"block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "pivot": F.lit(True)})
+    asks = inside.withColumns({"block": F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), "pivot": F.lit(False)})
+    kept = [*CELL, "visits", "id", "copies", "embedding"]
+
+    def place(block: pa.Table) -> pa.Table:
+        chosen = block["pivot"].to_numpy()
+        vectors = _matrix(block["embedding"].combine_chunks())
+        order = np.argsort(block["id"].to_numpy()[chosen], kind="stable")  # every block numbers the pivots alike
+        points, rows = vectors[chosen][order], vectors[~chosen]
+        if len(points):
+            near = rows @ points.T
+            home = near.argmax(axis=1)
+            apart = np.sqrt(np.maximum(0, 2 - 2 * points @ points.T))[home]
+            # Distance to the border between two parts: (cos to own pivot - cos to other pivot) / distance of the pivots.
+            close = near.max(axis=1, keepdims=True) - near <= (reach + SLACK) * apart + SLACK
+            close &= np.arange(len(points)) > home[:, None]  # the lower part's vectors visit the higher part
+        else:
+            home, close = np.zeros(len(rows), np.int64), np.zeros((len(rows), 0), bool)
+        others = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(close.sum(axis=1))]).astype(np.int32), np.nonzero(close)[1].astype(np.int32))
+        found = block.filter(pa.array(~chosen)).select(kept)
+        return found.append_column("home", pa.array(home.astype(np.int32))).append_column("others", others)
+
+    types = dict(members.dtypes)
+    schema = ", ".join(f"{c} {types[c]}" for c in kept) + ", home int, others array<int>"
+    return asks.unionByName(pivots).select(*kept, "block", "pivot").groupBy(*CELL, "block").applyInArrow(place, schema)
+
+
+def _in_blocks(stays: DataFrame, folder: str) -> DataFrame:
+    resident = F.col("resident")
 
     def blocks_of(those: Column) -> Column:
         return F.ceil(F.count_if(those) / F.lit(2.0 * CELL_ROWS)).cast("int")
 
-    blocks = staged(stays.groupBy("label", "length", "cell").agg(blocks_of(resident).alias("blocks"), blocks_of(~resident).alias("guests"))
+    blocks = staged(stays.groupBy(*CELL).agg(blocks_of(resident).alias("blocks"), blocks_of(~resident).alias("guests"))
                     .where("blocks > 0"), folder, "cells")
     dealt = F.xxhash64("id")
     own = F.when(resident, F.pmod(dealt, F.col("blocks"))).otherwise(F.col("blocks") + F.pmod(dealt, F.col("guests"))).cast("int")
     met = F.when(resident, F.col("blocks") + F.col("guests")).otherwise(F.col("blocks"))
-    return (stays.join(blocks, ["label", "length", "cell"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    return (stays.join(blocks, CELL).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
             .withColumns({"block": F.least("own", "other"), "guest": F.greatest("own", "other")})
-            .select(F.struct("label", "length", "cell", "block", "guest").alias("cell"), (F.col("own") != F.col("block")).alias("visitor"), "id", "copies", "embedding"))
+            .select(F.struct(*CELL, "block", "guest").alias("cell"), (F.col("own") != F.col("block")).alias("visitor"), "visits", "id", "copies", "embedding"))
 
 
 def _joined(cells: DataFrame, cosine: float) -> DataFrame:
     """Per pair of blocks and vector: how many rows it links with there, and the smallest id it reaches."""
     def join(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
         pair, cell = key[0].as_py(), cell.combine_chunks()
-        visitor, ids, copies = (cell[c].to_numpy() for c in ("visitor", "id", "copies"))
+        visitor, visits, ids, copies = (cell[c].to_numpy() for c in ("visitor", "visits", "id", "copies"))
         vectors = _matrix(cell["embedding"].combine_chunks())
         home = np.flatnonzero(~visitor)
         within = pair["block"] == pair["guest"]
@@ -149,6 +179,8 @@ def _joined(cells: DataFrame, cosine: float) -> DataFrame:
             part = asks[at:at + CELL_ROWS]
             near = vectors[part] @ vectors[home].T >= cosine
             near[ids[part][:, None] == ids[home]] = False
+            if visits.any():
+                near &= (visits[part][:, None] & visits[home]) == 0
             links[part] += near @ copies[home]
             if not within:
                 links[home] += near.T @ copies[part]

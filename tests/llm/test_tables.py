@@ -166,6 +166,25 @@ def test_crowded_vectors_meet_in_bounded_groups(spark, folder, monkeypatch):
     assert [(got[i].n_links, got[i].component_id) for i in range(len(points))] == list(zip(near.sum(axis=1).tolist(), root.tolist(), strict=True))
 
 
+def test_large_cells_are_cut_again(spark, folder, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 24)
+    monkeypatch.setattr(vectors, "PIVOTS", 8)
+    monkeypatch.setattr(vectors, "PLACED_ROWS", 500)
+    points = np.random.default_rng(12).normal(size=(4000, 3))
+    table = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    levels, in_blocks = [], vectors._in_blocks
+
+    def watched(members, *args):
+        levels.extend(r.n for r in members.selectExpr("size(split(path, '[.]')) AS n").distinct().collect())
+        return in_blocks(members, *args)
+
+    monkeypatch.setattr(vectors, "_in_blocks", watched)
+    got = vectors.near_vectors(table, folder, cosine=0.9995).collect()
+    assert max(levels) >= 3  # an empty text and at least two numbers
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(((unit @ unit.T >= 0.9995).sum(axis=1) - 1).tolist()))
+
+
 def test_components_of_chains_and_stars(spark, folder):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(300, 900)]
