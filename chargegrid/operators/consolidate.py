@@ -25,14 +25,16 @@ def network_consolidate(stations: DataFrame, sessions: DataFrame, folder: str) -
     Writes ``merged_stations`` and ``removed_sessions`` (each id with the id
     kept), ``quarantine`` (sessions of unknown stations, with the reason),
     ``charging_sessions`` (with ``reloads``, the copies removed for each) and
-    ``stations`` with the new totals.
+    ``stations`` with the new totals. ``keyed_sessions`` is what all of them start
+    from: every session once, with the station that takes it over.
     """
     spark = stations.sparkSession
     merged = read_snapshot(spark, write_snapshot(
         station_duplicates(stations).withColumnRenamed("original_station_id", "kept_station_id"), folder, "merged_stations"))
     known = stations.select("station_id").join(merged, "station_id", "left").select(
         F.col("station_id").alias("_known"), F.coalesce("kept_station_id", "station_id").alias("_kept"))
-    keyed = distinct_sessions(sessions).join(known, F.col("station_id") == F.col("_known"), "left")
+    keyed = read_snapshot(spark, write_snapshot(
+        distinct_sessions(sessions).join(known, F.col("station_id") == F.col("_known"), "left").drop("_known"), folder, "keyed_sessions"))
     reason = F.when(F.col("station_id").isNull(), F.lit("null_station_id")).otherwise(F.lit("unknown_station_id"))
     write_snapshot(keyed.where(F.col("_kept").isNull()).select(*sessions.columns, reason.alias("reason")), folder, "quarantine")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chargegrid import oracle, schemas
 from chargegrid.functions.geo import point_in_polygon, point_in_rings_py
-from chargegrid.operators import geo, segments
+from chargegrid.operators import forest, geo, segments
 from chargegrid.operators.forest import fit_forest, forest_from_row, forest_to_row
 from chargegrid.operators.nearest import candidate_stations, nearest_stations
 from chargegrid.plans import geography
@@ -93,6 +93,27 @@ def test_forest_laws():
     assert np.array_equal(fit_forest(Xt, yt, n_trees=3, seed=0).predict(Xt), yt)
 
 
+@pytest.mark.parametrize("dense", [0, 1000])
+def test_both_ways_to_split_grow_the_same_forest(monkeypatch, dense):
+    rng = np.random.default_rng(5)
+    X = np.column_stack([rng.integers(0, 7, 150), rng.normal(size=150), rng.integers(0, 2, 150), np.zeros(150)])
+    y = np.round(X[:, 0] * 3.3 + rng.normal(size=150), 2)
+    usual = fit_forest(X, y, n_trees=20)
+    monkeypatch.setattr(forest, "DENSE", dense)
+    assert forest_to_row(fit_forest(X, y, n_trees=20)) == forest_to_row(usual)
+
+
+def test_a_tree_splits_where_the_squared_error_falls_most():
+    rng = np.random.default_rng(6)
+    X, y = rng.integers(0, 9, (60, 3)).astype(float), rng.normal(size=60)
+    grown, drawn = fit_forest(X, y, n_trees=5, seed=1), np.random.default_rng(1).integers(0, 60, (5, 60))
+    for tree, rows in enumerate(drawn):
+        x, t = X[rows], y[rows]
+        cost = {(f, v): sum(((p - p.mean()) ** 2).sum() for p in (t[x[:, f] <= v], t[x[:, f] > v])) for f in range(3) for v in set(x[:, f]) - {x[:, f].max()}}
+        below = x[x[:, grown.feature[tree]] <= grown.threshold[tree], grown.feature[tree]].max()
+        assert cost[int(grown.feature[tree]), below] == pytest.approx(min(cost.values()))
+
+
 def test_kmeans_recovers_blobs_and_silhouette_matches_numpy(spark):
     rng = np.random.default_rng(3)
     centers = np.array([[0, 0], [10, 0], [0, 10]], dtype=float)
