@@ -99,14 +99,17 @@ def _look_up(cell: pa.Table, bucket: int, radius: int, k: int) -> pa.Table:
     return pa.table({"code": found.view(np.int64), "id": near, "distance": distance})
 
 
+def _by_bucket(codes: DataFrame, flip: Column) -> DataFrame:
+    """Add ``bucket``: one row for each segment of ``code``, with the bits of ``flip`` turned in its upper part."""
+    upper = F.expr(f"int(shiftrightunsigned(code, segment * {WIDTH} + {LOWER}) & {(1 << UPPER) - 1})")
+    return (codes.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))))
+            .withColumn("bucket", F.col("segment") * (1 << UPPER) + upper.bitwiseXOR(flip)).drop("segment"))
+
+
 def _search(index: DataFrame, crowds: DataFrame, searches: DataFrame, radius: int, k: int) -> DataFrame:
     """What the open ``searches`` find at one radius: ``code``, ``id`` and ``distance``, some of them repeatedly."""
-    buckets = []
-    for segment in range(SEGMENTS):
-        upper = F.shiftrightunsigned("code", segment * WIDTH + LOWER).bitwiseAND(F.lit((1 << UPPER) - 1))
-        buckets += [(upper.bitwiseXOR(F.lit(int(flip))) + (segment << UPPER)).cast("int")
-                    for bits, flips in enumerate(_with_bits(UPPER)) if radius - LOWER <= bits <= radius for flip in flips]
-    asks = searches.select("code", "limit", F.explode(F.array(*buckets)).alias("bucket"))
+    flips = F.filter(F.sequence(F.lit(0), F.lit((1 << UPPER) - 1)), lambda flip: F.bit_count(flip).between(radius - LOWER, radius))
+    asks = _by_bucket(searches.select("code", "limit", F.explode(flips).alias("flip")), F.col("flip")).drop("flip")
     groups = asks.groupBy("bucket").agg(F.ceil(F.count("*") / SEARCHES_PER_BLOCK).cast("int").alias("groups")).join(crowds, "bucket")
 
     def each(n: str) -> Column:
@@ -142,9 +145,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, folder: str, k: int = 10
     most = k + 1  # a search may find the query itself
     smallest = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     kept = codes.withColumn("place", smallest).where(F.col("place") <= most).drop("place")
-    buckets = F.array(*[(F.shiftrightunsigned("code", s * WIDTH + LOWER).bitwiseAND(F.lit((1 << UPPER) - 1)) + (s << UPPER)).cast("int")
-                        for s in range(SEGMENTS)])
-    index = staged(kept.select("id", "code", F.explode(buckets).alias("bucket")), folder, "index")
+    index = staged(_by_bucket(kept.select("id", "code"), F.lit(0)), folder, "index")
     crowds = staged(index.groupBy("bucket").agg(F.ceil(F.count("*") / CODES_PER_BLOCK).cast("int").alias("blocks")), folder, "crowds")
     asked = staged(queries, folder, "queries")
     ids = index.select("id").distinct().limit(most).count()  # a search that has found so many can be judged complete
