@@ -29,7 +29,7 @@ UNKNOWN = "und"
 BREAK = b"."  # stands between pieces, and is never part of a word
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
 WORD_BITS = 21  # three word numbers fit a long
-HELD_WORDS, HELD_PLACES = 1 << 19, 1 << 22  # what a task gathers before it counts; a block of a text comes on top
+HELD_WORDS, HELD_PLACES = 1 << 19, 1 << 20  # what a task gathers before it counts; a block of a text comes on top
 GROUPS = 64  # in which each language's best are found first
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
