@@ -163,3 +163,12 @@ def test_nearest_with_stations_at_one_point_and_without_stations(spark):
     assert [tuple(r)[:3] for r in nearest_stations(rq, st, k=3).orderBy("rank").collect()] == [(1, 0, 1), (1, 1, 2), (1, 2, 3)]
     assert nearest_stations(rq, st, k=500).count() == 101
     assert nearest_stations(rq, st.limit(0), k=3).count() == 0
+
+
+def test_no_task_searches_for_all_requests(spark, tmp_path):
+    # Made-up positions: requests that fit in one task by their size, but not by the rows that they grow to.
+    spark.createDataFrame([(i, 37.0 + i / 10, -122.0) for i in range(3)], "station_id long, latitude double, longitude double").write.parquet(f"{tmp_path}/stations")
+    st = spark.read.parquet(f"{tmp_path}/stations")
+    rq = spark.range(100_000).select(F.col("id").alias("request_id"), (37 + F.col("id") % 100 / 500).alias("lat"), F.lit(-122.0).alias("lon"))
+    tasks = nearest_stations(rq, st, k=2).groupBy(F.spark_partition_id()).agg(F.count_distinct("request_id").alias("n")).collect()
+    assert sum(t.n for t in tasks) == 100_000 and max(t.n for t in tasks) < 6_000
