@@ -44,9 +44,19 @@ def session_stream(spark: SparkSession, source: str, files_per_batch: int | None
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows of.
+
+    ``df`` comes dealt out by the first of the columns, or each task would write a small file into every partition.
+    """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def _by_day(rows: DataFrame, days: list) -> DataFrame:
+    """``rows`` dealt out by day, and each day over several tasks if there are fewer days than tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "session_day", F.pmod(F.hash("session_id"), F.lit(max(1, tasks // max(1, len(days))))))
+
+
 class SessionStore:
     """Folder layout of one streaming session pipeline."""
 
@@ -84,9 +94,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Se
         known = stations.select("station_id").distinct()
         accepted = accepted.join(known, "station_id", "left_semi")
         rejected = _unseen(spark, distinct.join(known, "station_id", "left_anti"), days, batch_id, store.quarantine)
-        _overwrite_partitions(rejected.withColumns({"reason": F.lit("unknown_station"), "batch_id": F.lit(batch_id)}),
+        _overwrite_partitions(_by_day(rejected, days).withColumns({"reason": F.lit("unknown_station"), "batch_id": F.lit(batch_id)}),
                               store.quarantine, ["session_day", "batch_id"])
-    _overwrite_partitions(accepted.withColumn("batch_id", F.lit(batch_id)), store.sessions, ["session_day", "batch_id"])
+    _overwrite_partitions(_by_day(accepted, days).withColumn("batch_id", F.lit(batch_id)), store.sessions, ["session_day", "batch_id"])
     distinct.unpersist()
     # With a declared schema a store that holds nothing yet reads as empty.
     return spark.read.schema(T.StructType([*accepted.schema.fields, T.StructField("batch_id", T.LongType())])) \
@@ -106,7 +116,7 @@ def update_daily(spark: SparkSession, store: SessionStore, days: list) -> None:
     daily = rows.groupBy("station_id", "session_day").agg(
         F.count(F.lit(1)).alias("daily_sessions"),
         F.coalesce(F.sum("energy_consumed_kwh"), F.lit(0.0)).alias("daily_energy"))
-    _overwrite_partitions(daily, store.daily, ["session_day"])
+    _overwrite_partitions(daily.repartition("session_day"), store.daily, ["session_day"])
 
 
 def update_windows(spark: SparkSession, store: SessionStore, days: list, window_days: int = 7) -> None:
@@ -132,7 +142,7 @@ def update_windows(spark: SparkSession, store: SessionStore, days: list, window_
                          F.col("window_day").cast("timestamp_ntz").alias("window_start"),
                          F.date_add("window_day", window_days).cast("timestamp_ntz").alias("window_end"),
                          "sessions", "energy")
-    _overwrite_partitions(out, store.windows, ["window_day"])
+    _overwrite_partitions(out.repartition("window_day"), store.windows, ["window_day"])
 
 
 def _newest_stations(spark: SparkSession, store: SessionStore, before: int | None = None) -> DataFrame | None:
@@ -165,7 +175,7 @@ def update_totals(spark: SparkSession, store: SessionStore, new_rows: DataFrame,
         "total_energy": F.coalesce(round_half_up(F.col("streamed.energy")), F.lit(0.0)),
         "total_revenue": F.coalesce(round_half_up(F.col("streamed.revenue")), F.lit(0.0)),
         "batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % STATION_SLOTS)})
-    _overwrite_partitions(merged, store.stations, ["slot"])
+    _overwrite_partitions(merged, store.stations, ["slot"])  # a batch has one slot
 
 
 def start_session_pipeline(spark: SparkSession, source: str, root: str, stations: DataFrame | None = None,

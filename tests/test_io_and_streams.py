@@ -153,3 +153,15 @@ def test_boundary_load_from_geojson_lines(spark):
     assert rows[(1, 0)].rings[0][0].lon == pytest.approx(lon) and rows[(1, 0)].rings[0][0].lat == pytest.approx(lat)
     q = {r.boundary_id: r.quarantine_reason for r in spark.read.parquet(os.path.join(folder, "out", "quarantine")).collect()}
     assert q == {3: "outer_ring_not_closed", 4: "outer_ring_too_short"}
+
+
+def test_a_stream_batch_writes_one_file_a_day(spark):
+    folder = _tmp()
+    # Made-up sessions: every source file has rows of all 40 days.
+    rows = [(i, 10, 1.0, 5.0, 0.5, dt.datetime(2026, 3, 1) + dt.timedelta(days=i % 40)) for i in range(2000)]
+    spark.createDataFrame(rows, schemas.SESSIONS).repartition(4).write.parquet(os.path.join(folder, "src"))
+    root = os.path.join(folder, "out")
+    ss.start_session_pipeline(spark, os.path.join(folder, "src"), root, windows=True).awaitTermination()
+    assert ss.session_table(spark, root).count() == 2000
+    for table, days in ((ss.SessionStore(root).sessions, 40), (ss.SessionStore(root).daily, 40), (ss.SessionStore(root).windows, 46)):
+        assert sum(f.endswith(".parquet") for _, _, files in os.walk(table) for f in files) == days
