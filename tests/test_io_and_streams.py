@@ -4,7 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chargegrid import schemas
 from chargegrid.sources import export, ingest, store
@@ -165,3 +167,14 @@ def test_a_stream_batch_writes_one_file_a_day(spark):
     assert ss.session_table(spark, root).count() == 2000
     for table, days in ((ss.SessionStore(root).sessions, 40), (ss.SessionStore(root).daily, 40), (ss.SessionStore(root).windows, 46)):
         assert sum(f.endswith(".parquet") for _, _, files in os.walk(table) for f in files) == days
+
+
+def test_few_stored_models_are_read_at_once(spark):
+    root = _tmp()
+    # Made-up models of 20,000 random values, as large as those of a year of days.
+    models = spark.range(0, 200, 1, 1).select(F.col("id").alias("station_id"), F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: F.rand(1) + i).alias("value"))
+    run_id = store.save_forecast_models(models, root)
+    folder = os.path.join(store.model_path(root, "forecast"), f"run_id={run_id}")
+    stored = [pq.ParquetFile(os.path.join(folder, f)).metadata for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert sum(m.num_rows for m in stored) == 200
+    assert max(m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)) <= 80
