@@ -138,6 +138,21 @@ def test_kmeans_recovers_blobs_and_silhouette_matches_numpy(spark):
     assert sampled.n_points == 45 and abs(sampled.silhouette - np.mean(s)) < 0.05 * abs(np.mean(s))
 
 
+def test_distances_of_equal_and_close_vectors_are_exact():
+    rng = np.random.default_rng(8)
+    a = rng.normal(0, 50, (40, 9))
+    b = np.vstack([a, a + 1e-7, rng.normal(0, 50, (40, 9)), np.zeros((1, 9))])
+    assert segments._distances(a, b) == pytest.approx(np.sqrt(((a[:, None] - b[None]) ** 2).sum(axis=2)), rel=1e-9, abs=0)
+
+
+def test_silhouette_deals_out_pairs_of_blocks_by_number(spark):
+    # Made-up vectors of 64 stations in 4 blocks, so in 10 pairs of blocks.
+    m = spark.range(64).select(F.col("id").alias("station_id"), F.array(F.rand(1), F.rand(2)).alias("features"))
+    labels = m.select("station_id", (F.col("station_id") % 2).cast("int").alias("cluster_id"))
+    plan = segments.silhouette(m, labels, block_rows=16)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [i#" in plan and ", 10" in plan
+
+
 def test_station_scan_declared_schema(spark, odd_dir):
     from chargegrid.plans import jobs
     assert jobs.station_scan(spark, odd_dir).schema == schemas.STATIONS
