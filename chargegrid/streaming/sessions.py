@@ -190,15 +190,14 @@ def start_session_pipeline(spark: SparkSession, source: str, root: str, stations
     store = SessionStore(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = ingest_batch(spark, batch, batch_id, store, stations).persist()
-        days = _touched_days(new_rows)
+        new_rows = ingest_batch(spark, batch, batch_id, store, stations)
+        days = _touched_days(new_rows) if daily or windows else []  # reads folder names, not rows
         if daily or windows:
             update_daily(spark, store, days)
         if windows:
             update_windows(spark, store, days)
         if totals:
             update_totals(spark, store, new_rows, batch_id, stations)
-        new_rows.unpersist()
 
     writer = session_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle) \
         .option("checkpointLocation", store.checkpoint)

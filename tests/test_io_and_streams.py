@@ -169,6 +169,18 @@ def test_a_stream_batch_writes_one_file_a_day(spark):
         assert sum(f.endswith(".parquet") for _, _, files in os.walk(table) for f in files) == days
 
 
+def test_a_stream_batch_is_not_read_back_without_need(spark, monkeypatch):
+    folder, asked = _tmp(), []
+    touched = ss._touched_days
+    monkeypatch.setattr(ss, "_touched_days", lambda rows: asked.append(rows) or touched(rows))
+    # Made-up sessions in one file, so in one batch.
+    rows = [(i, 10, 1.0, 5.0, 0.5, dt.datetime(2026, 3, 1 + i)) for i in range(3)]
+    spark.createDataFrame(rows, schemas.SESSIONS).coalesce(1).write.parquet(os.path.join(folder, "src"))
+    ss.start_session_pipeline(spark, os.path.join(folder, "src"), os.path.join(folder, "out")).awaitTermination()
+    assert len(asked) == 1
+    assert ss.session_table(spark, os.path.join(folder, "out")).count() == 3
+
+
 def test_few_stored_models_are_read_at_once(spark):
     root = _tmp()
     # Made-up models of 20,000 random values, as large as those of a year of days.
