@@ -3,7 +3,9 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from chargegrid.functions.geo import haversine_km, max_distance_to_box_km, min_distance_to_box_km
 from chargegrid.operators import nearest
 
 
@@ -37,3 +39,17 @@ def test_requests_are_sorted_once(spark):
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert sum("row_number()" in line and "request_id" in line for line in windows) == 1
     assert not any("request_id" in line for line in windows if "row_number()" not in line)
+
+
+def test_no_stage_sorts_for_every_level(spark):
+    # A sort holds memory until its stage ends, so the sorts of one stage must not add up with the tree's levels.
+    plan = nearest.nearest_stations(*_tables(spark)[2:])._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bWindow \[", plan)) <= 3
+
+
+def test_bounds_are_close_in_every_direction(spark):
+    boxes = spark.range(16).select((F.col("id") * 22.5).alias("turn")).select(
+        (38 + 2 * F.sin(F.radians("turn"))).alias("lat"), (-122 + 2 * F.cos(F.radians("turn"))).alias("lon"))
+    box = [F.lit(38.0), F.lit(-122.0), F.col("lat") - 0.01, F.col("lat") + 0.01, F.col("lon") - 0.01, F.col("lon") + 0.01]
+    for lo, km, hi in boxes.select(min_distance_to_box_km(*box), haversine_km(*box[:2], "lat", "lon"), max_distance_to_box_km(*box)).collect():
+        assert km - 3 < lo < km < hi < km + 3
